@@ -90,16 +90,20 @@ def collect_small(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list | None
 
 
 def encode(df: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORICAL, suffix: str = "_code") -> DataFrame:
-    """Add ``<column><suffix>`` codes from ``vocab``; null or unseen values code to -1."""
+    """Add ``<column><suffix>`` codes from ``vocab``; null or unseen values code to -1.
+
+    The vocabulary is read once; when it is small it becomes one map literal
+    per column, otherwise each column is joined to it.
+    """
+    rows = collect_small(vocab.where(F.col("column").isin(columns)))
     out = df
     for c in columns:
-        entries = vocab.where(F.col("column") == c).select("value", "code")
-        rows = collect_small(entries)
         if rows is not None:
-            lookup = F.try_element_at(_inline_map(rows, "value", "code"), F.col(c).cast("string"))
+            entries = [r for r in rows if r["column"] == c]
+            lookup = F.try_element_at(_inline_map(entries, "value", "code"), F.col(c).cast("string"))
             out = out.withColumn(f"{c}{suffix}", F.coalesce(lookup, F.lit(-1)).cast("bigint"))
         else:
-            renamed = entries.select(F.col("value").alias("_v"), F.col("code").alias(f"{c}{suffix}"))
+            renamed = vocab.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias(f"{c}{suffix}"))
             out = out.join(renamed, F.col(c).cast("string") == F.col("_v"), "left").drop("_v").withColumn(
                 f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(-1)).cast("bigint")
             )

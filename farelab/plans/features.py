@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelab.functions.geo import trip_distance_km
 from farelab.functions.timeparts import with_time_parts
 from farelab.operators import features as FT
+from farelab.operators.merge import merge_by_key
+from farelab.operators.quality import clean_trips
+from farelab.operators.split import with_split
 from farelab.plans.common import split_clean_trips
 from farelab.session import fresh_dir
 from farelab.sources.tables import read_trips
@@ -22,7 +26,8 @@ def trip_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_vocabulary(trips: DataFrame) -> DataFrame:
-    return FT.fit_vocabulary(trips.where(F.col("split") == "train"))
+    """Vocabulary fitted on the train rows, checkpointed so later lookups do not refit it."""
+    return FT.fit_vocabulary(trips.where(F.col("split") == "train")).checkpoint(eager=True)
 
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +47,8 @@ def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("trip_id", "hour_code", "am_or_pm_code", "day_of_week_code")
 
 
-def _features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def features_and_vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Feature rows of clean trips and the train vocabulary that coded them."""
     trips = trip_frame(spark, tables_dir)
     vocab = train_vocabulary(trips)
     return FT.feature_rows(trips, vocab), vocab
@@ -56,7 +62,7 @@ def trip_features(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     features so a model can be scored later with the same codes.
     """
     out = out_dir or fresh_dir(spark, "trip_features")
-    feats, vocab = _features(spark, tables_dir)
+    feats, vocab = features_and_vocabulary(spark, tables_dir)
     vocab.write.mode("overwrite").parquet(f"{out}/model/vocabulary")
     feats.write.mode("overwrite").parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
@@ -64,45 +70,32 @@ def trip_features(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def pack_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean trip's codes and numerics packed into one array of nine doubles, codes first."""
-    feats, _ = _features(spark, tables_dir)
+    feats, _ = features_and_vocabulary(spark, tables_dir)
     return feats.select("trip_id", FT.pack().alias("features"))
 
 
 def unpack_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packed nine-element arrays split back into bigint codes and double numerics."""
     codes, numerics = FT.unpack("features", 3)
-    return pack_features(spark, tables_dir).select("trip_id", codes.alias("codes"), numerics.alias("numerics"))
+    return packfeatures_and_vocabulary(spark, tables_dir).select("trip_id", codes.alias("codes"), numerics.alias("numerics"))
 
 
 def normalize_numerics(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Standardise the six numerics with train means and population variances (+1e-5); stores the stats."""
-    feats, _ = _features(spark, tables_dir)
+    feats, _ = features_and_vocabulary(spark, tables_dir)
     stats_path = (model_dir or fresh_dir(spark, "normalize_numerics") + "/model") + "/numeric_stats"
     FT.numeric_stats(feats.where(F.col("split") == "train"), len(FT.NUMERIC)).write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
     return FT.normalize(feats, stats).select("trip_id", "split", "normalized")
 
 
-def stand_in_embeddings(vocab: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deterministic embedding tables: value (c + 1) + i / 100 + j / 10000 for column c, code i, position j."""
-    spark = vocab.sparkSession
-    index = spark.createDataFrame([(c, i) for i, c in enumerate(FT.CATEGORICAL)], "column string, column_index int")
-    j = F.sequence(F.lit(0), F.col("width") - 1)
-    return (
-        vocab.join(F.broadcast(sizes.select("column", "width")), "column")
-        .join(F.broadcast(index), "column")
-        .select(
-            "column_index",
-            "code",
-            F.when(F.col("width") > 0, F.transform(j, lambda p: (F.col("column_index") + 1) + F.col("code") / 100 + p / 10000))
-            .otherwise(F.array().cast("array<double>"))
-            .alias("vector"),
-        )
-    )
-
-
-def embedding_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each clean trip's three codes replaced by their embedding vectors, concatenated in column order."""
-    feats, vocab = _features(spark, tables_dir)
-    tables = stand_in_embeddings(vocab, FT.embedding_sizes(vocab))
-    return FT.embedding_lookup(feats, tables).select("trip_id", "embedded")
+def upsert_trip_features(spark: SparkSession, table_dir: str, batch: DataFrame, vocab: DataFrame) -> int:
+    """Merge one batch of delivered trip records into the feature table by trip_id.
+
+    The batch's clean rows become feature rows with the given (fixed)
+    vocabulary and the seeded hash split -- which depends only on trip_id,
+    so it is the same whatever batch a trip arrives in -- then new trips are
+    inserted and re-delivered ones replaced. Returns the committed version.
+    """
+    trips = with_time_parts(with_split(clean_trips(batch)).withColumn("distance_km", trip_distance_km()))
+    return merge_by_key(spark, table_dir, FT.feature_rows(trips, vocab), "trip_id")
