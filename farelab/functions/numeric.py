@@ -59,5 +59,12 @@ def shortest_repr(x: str | Column) -> Column:
     ('5e-05'), NaN is 'nan'; null stays null. Java's double-to-text differs
     ('5.0E-5'), so this small formatter runs as an Arrow-batched UDF.
     """
+    from pyspark.sql import SparkSession
+
+    from farelab.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     v = _col(x)
     return F.when(v.isNotNull(), _repr_double(v))

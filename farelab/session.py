@@ -52,3 +52,33 @@ def local_session(cores: int | None = None, app: str = "farelab") -> SparkSessio
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``farelab`` importable in the Python workers of this application.
+
+    Python tasks (Arrow-batched scorers and trainers) refer to this package's
+    functions, so workers must be able to import it. The package is zipped
+    once per application on the driver and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import farelab
+
+    pkg_dir = os.path.dirname(os.path.abspath(farelab.__file__))
+    staging = tempfile.mkdtemp(prefix="farelab-pkg-")
+    archive = os.path.join(staging, "farelab.zip")
+    import zipfile
+
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
