@@ -37,7 +37,8 @@ def to_zone(ts: str | Column, zone: str = TRIP_ZONE) -> Column:
 def day_of_week(local: str | Column) -> Column:
     """English three-letter weekday ('Mon' ... 'Sun') of a local timestamp_ntz."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.dayofweek(_col(local)))
+    t = _col(local)
+    return F.when(t.isNotNull(), F.element_at(names, F.dayofweek(t)))
 
 
 def hour_of_day(local: str | Column) -> Column:
@@ -51,9 +52,21 @@ def am_or_pm(hour: str | Column) -> Column:
     return F.when(h < 12, F.lit("am")).when(h >= 12, F.lit("pm"))
 
 
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp_ntz, from its calendar fields.
+
+    Spark's timestamp differences pass through the session time zone, where
+    some wall times do not exist; calendar fields of a timestamp_ntz never do.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    secs = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + F.hour(t).cast("bigint") * 3_600_000_000 + F.minute(t).cast("bigint") * 60_000_000 + secs
+
+
 def offset_hours(utc: str | Column, local: str | Column) -> Column:
     """Whole hours from a UTC instant to its civil time (-5 or -4 in New York)."""
-    return F.timestamp_diff("HOUR", _col(utc), _col(local)).cast("int")
+    return ((ntz_micros(local) - ntz_micros(utc)) / 3_600_000_000).cast("int")
 
 
 def with_time_parts(df, ts: str = "pickup_datetime", zone: str | None = None):

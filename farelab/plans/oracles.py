@@ -1,21 +1,9 @@
-"""Reference SQL for the queries whose result plain SQL can state.
-
-Each ``<query>.sql`` file in ``farelab/plans/sql`` is DuckDB SQL over the
-tables registered as views under their own names; the test suite runs it
-next to the Spark job and compares the rows.
-"""
+"""Reference SQL by query name, for the jobs whose result plain SQL can state."""
 
 from __future__ import annotations
 
-from importlib import resources
-
+from farelab.plans import reference_sql
 
-def reference_sql() -> dict[str, str]:
-    """``{query name: SQL text}`` for every bundled reference query."""
-    folder = resources.files("farelab.plans") / "sql"
-    out = {}
-    if folder.is_dir():
-        for f in sorted(folder.iterdir(), key=lambda p: p.name):
-            if f.name.endswith(".sql"):
-                out[f.name[: -len(".sql")]] = f.read_text()
-    return out
+def reference_sql_by_query() -> dict[str, str]:
+    """``{query name: DuckDB SQL}`` over the tables registered as views under their own names."""
+    return dict(reference_sql.BY_QUERY)

@@ -18,20 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelab.functions.numeric import is_whole, parse_number
+from farelab.functions.timeparts import ntz_micros
 from farelab.operators.ranking import row_number_global, row_number_within
 
 # Metric and parameter names a fare-model run logs.
 RUN_METRICS = ["RMSE train", "R2 train", "RMSE test", "R2 test"]
 RUN_PARAMS = ["n_epochs", "lr"]
 
-EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
-def micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session time zone."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), c)
-
 
 def matching_experiments(experiments: DataFrame, prefix: str) -> DataFrame:
     """Active experiments whose name matches ``prefix || '%'`` under SQL LIKE rules."""
@@ -57,7 +50,7 @@ def latest_experiment(experiments: DataFrame, prefix: str) -> DataFrame:
 
 def latest_runs(runs: DataFrame) -> DataFrame:
     """Per experiment: the run with the greatest start_time (ties to the smallest run_id) and the run count."""
-    best = F.min(F.struct((-micros("start_time")).alias("k"), F.col("run_id"), F.col("start_time"), F.col("status")))
+    best = F.min(F.struct((-ntz_micros("start_time")).alias("k"), F.col("run_id"), F.col("start_time"), F.col("status")))
     return runs.groupBy("experiment_id").agg(best.alias("b"), F.count(F.lit(1)).cast("bigint").alias("runs")).select(
         "experiment_id", F.col("b.run_id").alias("run_id"), F.col("b.start_time").alias("start_time"),
         F.col("b.status").alias("status"), "runs",
