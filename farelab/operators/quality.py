@@ -55,6 +55,26 @@ def reason_expr() -> Column:
     )
 
 
+def valid_expr() -> Column:
+    """True exactly when :func:`reason_expr` is null, written as a conjunction of simple comparisons.
+
+    Comparisons against literals and null checks are handed to the Parquet
+    reader (row groups whose statistics rule them out are skipped); the NaN
+    test stays after the scan. NaN already fails the upper bounds, since NaN
+    sorts above every number.
+    """
+    ts = F.col("pickup_datetime")
+    fare = F.col("fare_amount")
+    pax = F.col("passenger_count")
+    cond = ts.isNotNull() & (ts >= F.lit(MIN_PICKUP).cast("timestamp_ntz"))
+    cond = cond & fare.isNotNull() & (fare > 0) & (fare <= MAX_FARE) & ~F.isnan(fare)
+    for c in ["pickup_latitude", "dropoff_latitude"]:
+        cond = cond & F.col(c).isNotNull() & (F.col(c) >= LAT_RANGE[0]) & (F.col(c) <= LAT_RANGE[1])
+    for c in ["pickup_longitude", "dropoff_longitude"]:
+        cond = cond & F.col(c).isNotNull() & (F.col(c) >= LON_RANGE[0]) & (F.col(c) <= LON_RANGE[1])
+    return cond & pax.isNotNull() & (pax >= PASSENGER_RANGE[0]) & (pax <= PASSENGER_RANGE[1])
+
+
 def with_reason(trips: DataFrame) -> DataFrame:
     """Add the ``reason`` column (first failed rule, null when valid)."""
     return trips.withColumn("reason", reason_expr())
@@ -75,7 +95,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
 
     The row-local filter runs first so invalid rows never reach the shuffle.
     """
-    return dedupe_trips(trips.filter(reason_expr().isNull()))
+    return dedupe_trips(trips.filter(valid_expr()))
 
 
 def delivery_groups(trips: DataFrame) -> DataFrame:
