@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
-# HyperLogLog++ relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation for distinct counts: 8,192 registers per sketch, so a
+# 5% error is over four standard deviations.
+DISTINCT_RSD = 0.015
 
 
 def approx_quantiles(df: DataFrame, by: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
