@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farelab.functions.numeric import hash32
 from farelab.models import linear as L
 from farelab.models.store import load_linear_model, save_linear_model as store_linear_model
 from farelab.operators.metrics import metric_columns, regression_metrics
 from farelab.operators.profile import head_rows
-from farelab.plans.common import distance_fare_frame
+from farelab.plans.common import distance_fare_frame, split_clean_trips
 from farelab.session import fresh_dir
 
 HISTORY_EPOCHS = [0, 1, 2, 3, 49]
@@ -105,6 +104,22 @@ def distance_fare_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout(frame, model).select("split", "n", "rmse", "r2")
 
 
+def fare_line_monthly_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the fitted distance-fare line per calendar month of pickup (UTC).
+
+    Shows when the line drifts away from the fares it was fitted on: one
+    fit on the train split, then one aggregate over test trips grouped by
+    month (months are few, the aggregate has a partial stage).
+    """
+    frame = split_clean_trips(spark, tables_dir).select(
+        "trip_id", "split", F.col("distance_km").alias("x"), F.col("fare_amount").alias("y"),
+        F.trunc(F.to_date("pickup_datetime"), "month").alias("month"),
+    )
+    model = fit_on_train(frame)
+    test = model.transform(frame.where(F.col("split") == "test"), "x")
+    return regression_metrics(test, "y", "prediction", ["month"]).select("month", "n", "rmse", "r2")
+
+
 def sweep_rates(frame: DataFrame, rates: list[float]) -> list[dict]:
     """Fit one line per rate from a single moments pass and score all of them in one more pass."""
     train = frame.where(F.col("split") == "train").agg(*L.moment_sums("x", "y")).first().asDict()

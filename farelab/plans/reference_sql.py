@@ -542,7 +542,27 @@ SELECT experiment_id, run_id, version, champion_before, decision,
        CASE WHEN decision = 'promote' THEN champion_before ELSE version END AS challenger_after
 FROM e"""
 
+FARE_LINE_MONTHLY_ERROR = f"""
+WITH RECURSIVE {LINE_FIT_CTE},
+s AS (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, fare_amount AS y,
+             weight * distance_km + bias AS p FROM ct, fit WHERE split = 'test'),
+t AS (SELECT *, avg(y) OVER (PARTITION BY month) AS ybar FROM s)
+SELECT month, count(*) AS n, sqrt(avg((y - p) * (y - p))) AS rmse, {_R2} AS r2 FROM t GROUP BY month"""
+
+REGISTRY_ALIAS_HISTORY = """
+WITH e AS (
+  SELECT name, alias, event_id, version, set_at,
+         CAST(row_number() OVER (PARTITION BY name, alias ORDER BY set_at, event_id) AS INTEGER) AS seq,
+         lag(version) OVER (PARTITION BY name, alias ORDER BY set_at, event_id) AS previous_version,
+         lead(set_at) OVER (PARTITION BY name, alias ORDER BY set_at, event_id) AS held_until
+  FROM registry_alias_events)
+SELECT name, alias, seq, event_id, version, previous_version, set_at, held_until,
+       epoch_us(held_until - set_at) / 3.6e9 AS held_hours
+FROM e"""
+
 BY_QUERY = {
+    "fare_line_monthly_error": FARE_LINE_MONTHLY_ERROR,
+    "registry_alias_history": REGISTRY_ALIAS_HISTORY,
     "profile_columns": PROFILE_COLUMNS,
     "fare_histogram": FARE_HISTOGRAM,
     "log_fare_histogram": LOG_FARE_HISTOGRAM,

@@ -79,6 +79,11 @@ def registry_integrity_check(spark: SparkSession, tables_dir: str, store: str |
     return spark.read.parquet(f"{store}/registry_quarantine")
 
 
+def registry_alias_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alias assignment with the version it replaced and how long the alias then held."""
+    return RA.alias_history(_t(spark, tables_dir, ALIAS_EVENTS))
+
+
 def registry_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One overview row per registered model."""
     return RA.registry_snapshot(

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelab.functions.timeparts import ntz_micros
+from farelab.operators.ranking import row_number_within
 from farelab.tracking.runs import current_metrics
 
 CHAMPION = "Champion"
@@ -212,3 +214,31 @@ def upsert_model_description(models: DataFrame, name: str, description: str, now
         F.coalesce(F.col("creation_timestamp"), F.col("_now")).alias("creation_timestamp"),
         F.coalesce(F.col("last_updated_timestamp"), F.col("_now")).alias("last_updated_timestamp"),
     )
+
+
+def alias_history(events: DataFrame) -> DataFrame:
+    """Every alias event with the version it replaced and how long the alias then stayed put.
+
+    Events of one (model, alias) are numbered in (set_at, event_id) order with
+    the skew-safe per-group row number -- one model may hold most events --
+    and each event is joined to its successor on (name, alias, number + 1),
+    an equi-join whose keys are all distinct, instead of a window over the
+    whole group.
+    """
+    numbered = row_number_within(
+        events.select("event_id", "name", "alias", "version", "set_at"), ["name", "alias"], [F.col("set_at"), F.col("event_id")], name="seq"
+    )
+    prev = numbered.select("name", "alias", (F.col("seq") + 1).alias("seq"), F.col("version").alias("previous_version"))
+    nxt = numbered.select("name", "alias", (F.col("seq") - 1).alias("seq"), F.col("set_at").alias("held_until"))
+    out = numbered.join(prev, ["name", "alias", "seq"], "left").join(nxt, ["name", "alias", "seq"], "left")
+    return out.select(
+        "name",
+        "alias",
+        "seq",
+        "event_id",
+        "version",
+        "previous_version",
+        "set_at",
+        "held_until",
+        ((ntz_micros("held_until") - ntz_micros("set_at")) / 3.6e9).alias("held_hours"),
+    )

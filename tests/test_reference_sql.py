@@ -20,14 +20,15 @@ JOBS = {
     **{n: getattr(linear, n) for n in [
         "fit_linear_gd", "linear_training_history", "predict_linear", "linear_epoch_predictions",
         "compare_predictions", "evaluate_mean_baseline", "distance_fare_holdout", "linear_kfold_cv",
-        "linear_rate_sweep", "save_linear_model", "score_trips_saved_model", "infer_signature"]},
+        "linear_rate_sweep", "save_linear_model", "score_trips_saved_model", "infer_signature",
+        "fare_line_monthly_error"]},
     **{n: getattr(tracking, n) for n in [
         "search_experiments", "latest_experiment", "latest_run_per_experiment", "latest_metric_values",
         "search_runs_wide", "run_leaderboard", "typed_params", "experiment_run_summary"]},
     **{n: getattr(registry, n) for n in [
         "current_aliases", "resolve_alias", "version_metrics", "promote_challengers", "registry_integrity_check",
         "registry_snapshot", "describe_models", "describe_versions", "register_latest_run",
-        "champion_challenger_cycle"]},
+        "champion_challenger_cycle", "registry_alias_history"]},
 }
 SQL = reference_sql_by_query()
 
