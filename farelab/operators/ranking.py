@@ -14,15 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelab.session import materialize
+
 
 def _positioned(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id().cast("bigint")
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    return (
-        ordered.withColumn("_pid", pid)
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
-        .checkpoint(eager=True)
+    return materialize(
+        ordered.withColumn("_pid", pid).withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
     )
 
 

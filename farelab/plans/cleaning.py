@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelab.operators import quality as Q
 from farelab.operators.split import with_exact_split, with_split
 from farelab.plans.common import load_clean_trips
-from farelab.session import fresh_dir
+from farelab.session import fresh_dir, materialize
 from farelab.sources.tables import TRIP_COLUMNS, read_trips
 
 
@@ -56,5 +56,5 @@ def split_trips_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     The clean keys are checkpointed once (the boundary search reads them a
     few times), then the split is a row-local comparison.
     """
-    keys = load_clean_trips(spark, tables_dir).select("trip_id").checkpoint()
+    keys = materialize(load_clean_trips(spark, tables_dir).select("trip_id"))
     return with_exact_split(keys).select("trip_id", "split")

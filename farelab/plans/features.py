@@ -16,7 +16,7 @@ from farelab.operators.merge import merge_by_key
 from farelab.operators.quality import clean_trips
 from farelab.operators.split import with_split
 from farelab.plans.common import split_clean_trips
-from farelab.session import fresh_dir
+from farelab.session import fresh_dir, materialize
 from farelab.sources.tables import read_trips
 
 
@@ -27,7 +27,7 @@ def trip_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_vocabulary(trips: DataFrame) -> DataFrame:
     """Vocabulary fitted on the train rows, checkpointed so later lookups do not refit it."""
-    return FT.fit_vocabulary(trips.where(F.col("split") == "train")).checkpoint(eager=True)
+    return materialize(FT.fit_vocabulary(trips.where(F.col("split") == "train")))
 
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,23 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def best_runs(runs: DataFrame, metrics: DataFrame, metric: str, higher_is_better: bool = True) -> DataFrame:
+    """Per experiment, the run with the best current ``metric`` (ties to the later start, then the smaller run_id).
+
+    Runs without the metric, or with NaN, do not compete. The same ordering
+    struct aggregation as :func:`latest_runs`, so a hot experiment is reduced
+    map-side.
+    """
+    cur = current_metrics(metrics, [metric]).where(~F.isnan("value")).select("run_id", F.col("value").alias("score"))
+    scored = runs.join(cur, "run_id")
+    key = -F.col("score") if higher_is_better else F.col("score")
+    best = F.min(F.struct(key.alias("k"), (-ntz_micros("start_time")).alias("t"), "run_id", "start_time", "status", "score"))
+    return scored.groupBy("experiment_id").agg(best.alias("b"), F.count(F.lit(1)).cast("bigint").alias("runs")).select(
+        "experiment_id", F.col("b.run_id").alias("run_id"), F.col("b.start_time").alias("start_time"),
+        F.col("b.status").alias("status"), F.col("b.score").alias("score"), "runs",
+    )
+
+
 def current_metrics(metrics: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Current value per (run_id, key): highest step, then latest timestamp, then largest value (NaN highest).
 

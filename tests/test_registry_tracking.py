@@ -88,3 +88,16 @@ def test_removed_alias_and_gaps(spark):
     runs = spark.createDataFrame([("run1",)], "run_id string")
     got = sorted((r.kind, r.version, r.detail) for r in RA.integrity_problems(models, versions, events, runs).collect())
     assert got == [("alias_to_missing_version", 9, "Champion"), ("version_gap", 2, None), ("version_gap", 3, None), ("version_without_run", 4, "gone")]
+
+
+def test_best_runs_by_metric(spark):
+    runs = spark.createDataFrame(
+        [("a", 1, "FINISHED", T0), ("b", 1, "FINISHED", T0 + dt.timedelta(1)), ("c", 1, "FAILED", T0), ("d", 2, "FINISHED", T0)],
+        "run_id string, experiment_id long, status string, start_time timestamp_ntz",
+    )
+    metrics = spark.createDataFrame(
+        [("a", "R2 test", 0.9, T0, 0), ("b", "R2 test", 0.9, T0, 0), ("c", "R2 test", float("nan"), T0, 0), ("d", "R2 test", 0.1, T0, 0)],
+        METRIC_SCHEMA,
+    )
+    got = {r.experiment_id: (r.run_id, r.runs) for r in TR.best_runs(runs, metrics, "R2 test").collect()}
+    assert got == {1: ("b", 2), 2: ("d", 1)}
