@@ -25,38 +25,34 @@ def with_split(df: DataFrame, key: str = "trip_id", seed: int = DEFAULT_SEED, te
     return df.withColumn("split", F.when(hash32(key, seed) < F.lit(threshold), F.lit("test")).otherwise(F.lit("train")))
 
 
-def _boundary(df: DataFrame, k: int, digits_per_level: int, final_rows: int):
+def _prefix_counts(df: DataFrame, width: int) -> list:
+    return df.groupBy(F.substring("_digest", 1, width).alias("p")).count().orderBy("p").collect()
+
+
+def _boundary(df: DataFrame, k: int, counts: list, digits_per_level: int, final_rows: int):
     """Find the k-th smallest ``(digest, key)`` pair by refining hex-digit prefixes.
 
-    Each level counts rows per next ``digits_per_level`` hex digits below the
-    current prefix -- at most 16^digits_per_level small rows reach the driver
-    -- and descends into the bucket holding the k-th row. When that bucket is
-    small enough, its rows are ordered and the k-th is read directly.
-    Returns ``(digest, key)`` of the last test row.
+    ``counts`` are the rows per first-level prefix. Each level keeps at most
+    16^digits_per_level small rows on the driver and descends into the
+    bucket holding the k-th row; once that bucket is small enough, its rows
+    are ordered and the k-th is read directly. Returns ``(digest, key)`` of
+    the last test row.
     """
-    prefix = ""
     remaining = k
     level_df = df
+    width = digits_per_level
     while True:
-        width = len(prefix) + digits_per_level
-        if width >= 32:
-            break
-        counts = (
-            level_df.groupBy(F.substring("_digest", 1, width).alias("p"))
-            .count()
-            .orderBy("p")
-            .collect()
-        )
         bucket = None
         for row in counts:
             if remaining <= row["count"]:
                 bucket = row
                 break
             remaining -= row["count"]
-        prefix = bucket["p"]
-        level_df = df.where(F.col("_digest").startswith(prefix))
-        if bucket["count"] <= final_rows:
+        level_df = df.where(F.col("_digest").startswith(bucket["p"]))
+        if bucket["count"] <= final_rows or width + digits_per_level > 32:
             break
+        width += digits_per_level
+        counts = _prefix_counts(level_df, width)
     last = level_df.orderBy("_digest", "_key").limit(remaining).orderBy(F.desc("_digest"), F.desc("_key")).first()
     return last["_digest"], last["_key"]
 
@@ -74,19 +70,20 @@ def with_exact_split(
     Rows are ordered by the full 128-bit digest of ``'<seed>:<key>'`` (as
     fixed-width hex, whose text order is numeric order), then by key; the
     first ``ceil(test_size * n)`` are test. No global sort is needed: a few
-    bounded histogram passes locate the boundary pair, and the split itself
-    is a row-local comparison against it. The input is read once per level,
-    so pass a persisted or materialised frame.
+    bounded histogram passes locate the boundary pair (the first also gives
+    ``n``), and the split itself is a row-local comparison against it. The
+    input is read once per level, so pass a materialised frame.
     """
     keyed = df.withColumn("_digest", hash_fraction_key(key, seed)).withColumn("_key", F.col(key))
-    n = keyed.count()
+    counts = _prefix_counts(keyed, digits_per_level)
+    n = sum(r["count"] for r in counts)
     k = math.ceil(Fraction(str(test_size)) * n)
     if k == 0:
         out = keyed.withColumn("split", F.lit("train"))
     elif k >= n:
         out = keyed.withColumn("split", F.lit("test"))
     else:
-        b_digest, b_key = _boundary(keyed, k, digits_per_level, final_rows)
+        b_digest, b_key = _boundary(keyed, k, counts, digits_per_level, final_rows)
         is_test = (F.col("_digest") < F.lit(b_digest)) | ((F.col("_digest") == F.lit(b_digest)) & (F.col("_key") <= F.lit(b_key)))
         out = keyed.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
     return out.drop("_digest", "_key")
