@@ -83,8 +83,9 @@ def _inline_map(rows: list, key: str, value: str) -> Column:
     return F.create_map(*args) if args else F.create_map().cast("map<string,bigint>")
 
 
-def collect_small(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list | None:
-    """Rows of ``df`` when there are at most ``limit`` of them, else None."""
+def collect_small(df: DataFrame, limit: int | None = None) -> list | None:
+    """Rows of ``df`` when there are at most ``limit`` (default ``MAX_INLINE_ENTRIES``) of them, else None."""
+    limit = MAX_INLINE_ENTRIES if limit is None else limit
     rows = df.limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
 
@@ -161,11 +162,14 @@ def normalize(df: DataFrame, stats: DataFrame, numerics: str = "numerics", outpu
 def embedding_lookup(df: DataFrame, tables: DataFrame, codes: str = "codes", output: str = "embedded", n_cat: int = 3) -> DataFrame:
     """Replace each code by its vector from ``tables(column_index, code, vector)`` and concatenate.
 
-    A code with no vector (-1, or unseen) fails the job instead of giving a row.
+    Small tables become map literals (no join). Larger ones are joined: each
+    row's codes are exploded with their position, joined on (column, code),
+    and the vectors gathered back per row in column order. A code with no
+    vector (-1, or unseen) fails the job instead of giving a row.
     """
     rows = collect_small(tables)
     if rows is None:
-        raise ValueError("embedding tables are too large to inline")
+        return _embedding_join(df, tables, codes, output, n_cat)
     parts = []
     for c in range(n_cat):
         table = {}
@@ -176,7 +180,21 @@ def embedding_lookup(df: DataFrame, tables: DataFrame, codes: str = "codes", out
         for k, vec in sorted(table.items()):
             args.extend([F.lit(k), F.array(*[F.lit(float(v)) for v in vec])])
         lookup = F.try_element_at(F.create_map(*args), F.col(codes)[c]) if args else F.lit(None).cast("array<double>")
-        parts.append(
-            F.when(lookup.isNull(), F.raise_error(F.concat(F.lit(f"no embedding for code of column {c}: "), F.col(codes)[c].cast("string")))).otherwise(lookup)
-        )
+        parts.append(_or_fail(lookup, F.col(codes)[c], c))
     return df.withColumn(output, F.concat(*parts))
+
+
+def _or_fail(vector: Column, code: Column, column_index) -> Column:
+    message = F.concat(F.lit("no embedding for code "), code.cast("string"), F.lit(" of column "), F.lit(column_index).cast("string"))
+    return F.when(vector.isNull(), F.raise_error(message)).otherwise(vector)
+
+
+def _embedding_join(df: DataFrame, tables: DataFrame, codes: str, output: str, n_cat: int) -> DataFrame:
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    exploded = keyed.select("_row", F.posexplode(F.slice(F.col(codes), 1, n_cat)).alias("column_index", "code"))
+    found = exploded.join(
+        tables.select(F.col("column_index").cast("int").alias("column_index"), "code", "vector"), ["column_index", "code"], "left"
+    ).withColumn("vector", _or_fail(F.col("vector"), F.col("code"), F.col("column_index")))
+    gathered = found.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("column_index", "vector"))).alias("_parts"))
+    vectors = gathered.select("_row", F.flatten(F.transform("_parts", lambda p: p["vector"])).alias(output))
+    return keyed.join(vectors, "_row").drop("_row")
