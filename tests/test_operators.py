@@ -112,9 +112,9 @@ def test_encode_join_path_matches_inline(spark, monkeypatch):
     vocab = FT.fit_vocabulary(df)
     probe = spark.createDataFrame([(10, "am", "Sun"), (2, None, "Fri"), (None, "pm", "Mon")], "hour int, am_or_pm string, day_of_week string")
     cols = ["hour", "am_or_pm", "day_of_week", "hour_code", "am_or_pm_code", "day_of_week_code"]
-    inline = sorted(tuple(r) for r in FT.encode(probe, vocab).select(*cols).collect())
+    inline = sorted(tuple(str(v) for v in r) for r in FT.encode(probe, vocab).select(*cols).collect())
     monkeypatch.setattr(FT, "MAX_INLINE_ENTRIES", 1)
-    joined = sorted(tuple(r) for r in FT.encode(probe, vocab).select(*cols).collect())
+    joined = sorted(tuple(str(v) for v in r) for r in FT.encode(probe, vocab).select(*cols).collect())
     assert joined == inline
 
 
