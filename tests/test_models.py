@@ -74,12 +74,12 @@ def _local_stage(cfg, params, blocks, epoch):
     return run
 
 
-@pytest.mark.parametrize("mode", ["global", "block"])
-def test_network_gradient_matches_finite_differences(mode):
-    cfg = small_config(batch_norm=mode, dtype="float64")
+@pytest.mark.parametrize("mode, merge, layers", [("global", True, [7, 5]), ("global", False, [7, 5]), ("global", True, [6, 5, 4]), ("block", True, [7, 5])])
+def test_network_gradient_matches_finite_differences(mode, merge, layers):
+    cfg = small_config(batch_norm=mode, dtype="float64", merge_backward=merge, layers=layers)
     blocks, known, *_ = synthetic_blocks()
     p = N.init_params(cfg)
-    _, grads, _ = epoch_gradients(cfg, _local_stage(cfg, p, blocks, 2), known, 2)
+    _, grads, _ = epoch_gradients(cfg, p, _local_stage(cfg, p, blocks, 2), known, 2)
     rng = np.random.default_rng(1)
     for name, shape in N.parameter_shapes(cfg):
         idx = tuple(int(rng.integers(0, s)) for s in shape)
@@ -87,17 +87,30 @@ def test_network_gradient_matches_finite_differences(mode):
         minus = {k: v.copy() for k, v in p.items()}
         plus[name][idx] += 1e-6
         minus[name][idx] -= 1e-6
-        lp = epoch_gradients(cfg, _local_stage(cfg, plus, blocks, 2), known, 2)[0]
-        lm = epoch_gradients(cfg, _local_stage(cfg, minus, blocks, 2), known, 2)[0]
+        lp = epoch_gradients(cfg, plus, _local_stage(cfg, plus, blocks, 2), known, 2)[0]
+        lm = epoch_gradients(cfg, minus, _local_stage(cfg, minus, blocks, 2), known, 2)[0]
         assert (lp - lm) / 2e-6 == pytest.approx(grads[name][idx], rel=1e-4, abs=1e-7), name
 
 
+def test_merged_backward_equals_separate_passes():
+    blocks, known, *_ = synthetic_blocks()
+    merged, separate = small_config(dtype="float64"), small_config(dtype="float64", merge_backward=False)
+    p = N.init_params(merged)
+    assert merged.stages() == 4 and separate.stages() == 5
+    a = epoch_gradients(merged, p, _local_stage(merged, p, blocks, 1), known, 1)
+    b = epoch_gradients(separate, p, _local_stage(separate, p, blocks, 1), known, 1)
+    assert a[0] == b[0]
+    for k in a[1]:
+        np.testing.assert_allclose(a[1][k], b[1][k], rtol=1e-9, atol=1e-12)
+
+
 def test_one_block_equals_global():
     blocks, known, codes, x, y = synthetic_blocks()
     one = [N.Block(codes, x, y, 0)]
     p = N.init_params(small_config())
-    a = epoch_gradients(small_config(batch_norm="global", dtype="float64"), _local_stage(small_config(batch_norm="global", dtype="float64"), p, one, 0), known)
-    b = epoch_gradients(small_config(batch_norm="block", dtype="float64"), _local_stage(small_config(batch_norm="block", dtype="float64"), p, one, 0), known)
+    ga, gb = small_config(batch_norm="global", dtype="float64"), small_config(batch_norm="block", dtype="float64")
+    a = epoch_gradients(ga, p, _local_stage(ga, p, one, 0), known)
+    b = epoch_gradients(gb, p, _local_stage(gb, p, one, 0), known)
     assert a[0] == pytest.approx(b[0], rel=1e-12)
     for k in a[1]:
         np.testing.assert_allclose(a[1][k], b[1][k], rtol=1e-9, atol=1e-12)
