@@ -1,0 +1 @@
+"""Column expressions: distance, local time, hashing, number parsing and formatting."""

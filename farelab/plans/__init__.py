@@ -1,0 +1 @@
+"""End-to-end jobs, one function per named query taking (spark, tables_dir)."""

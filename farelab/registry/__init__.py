@@ -1,0 +1 @@
+"""Model registry: versions, aliases and promotion decisions as tables."""

@@ -1,0 +1 @@
+"""Readers for the trip, tracking and registry tables, and trip CSV ingestion."""

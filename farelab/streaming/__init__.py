@@ -1,0 +1 @@
+"""Structured Streaming jobs: trip ingestion, hourly windows and scoring."""

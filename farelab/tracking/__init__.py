@@ -1,0 +1 @@
+"""Run tracking: experiments, runs, params and metrics as tables."""
