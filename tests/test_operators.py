@@ -79,6 +79,7 @@ def test_row_number_within_hot_group(spark):
 def test_validation_flags_one_original_per_trip(spark):
     import datetime as dt
 
+    # Trip records made up for this test, one per rule plus a record delivered three times.
     good = (1, "m", dt.datetime(2012, 1, 1, 10), 10.0, -73.98, 40.75, -73.95, 40.77, 1)
     bad_fare = (2, "m", dt.datetime(2012, 1, 1, 10), -5.0, -73.98, 40.75, -73.95, 40.77, 1)
     swapped = (3, "m", dt.datetime(2012, 1, 1, 10), 10.0, 40.75, -73.98, -73.95, 40.77, 1)

@@ -1,4 +1,7 @@
-"""Tracking and registry operators on small made-up tables."""
+"""Tracking and registry operators on small made-up tables.
+
+Every experiment, run, metric, version and alias row below is invented for these tests.
+"""
 
 from __future__ import annotations
 
