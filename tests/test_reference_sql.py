@@ -42,3 +42,14 @@ def test_every_reference_sql_has_a_job():
 def test_job_matches_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_same_rows(JOBS[name](spark, folder), duck(folder), SQL[name])
+
+
+def test_exploration_report_tables_match_their_queries(spark, odd_tables):
+    from farelab.session import fresh_dir
+
+    out = fresh_dir(spark, "test_explore_report")
+    profile = explore.explore_trips_report(spark, odd_tables, out)
+    con = duck(odd_tables)
+    assert_same_rows(profile, con, SQL["profile_columns"])
+    for name in ["fare_histogram", "log_fare_histogram", "pickup_centroid", "pickup_density_grid", "distance_fare_bins"]:
+        assert_same_rows(spark.read.parquet(f"{out}/{name}"), con, SQL[name])
