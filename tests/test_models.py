@@ -170,3 +170,16 @@ def test_network_unseen_code_handling(spark):
         model.transform(bad).collect()
     assert model.transform(bad, handle_invalid="keep").count() == 1
     assert model.transform(bad, handle_invalid="skip").count() == 0
+
+
+def test_tree_reduction_of_task_sums(spark, monkeypatch):
+    import pickle
+
+    import farelab.models.trainer as TR
+
+    parts = [{"a": np.array([float(i)]), "b": np.arange(3.0) * i} for i in range(9)]
+    blobs = spark.createDataFrame([(pickle.dumps(p),) for p in parts], "sums binary").repartition(9)
+    monkeypatch.setattr(TR, "FANIN", 2)
+    total = TR.reduce_sums(blobs, 9)
+    assert total["a"][0] == sum(range(9))
+    np.testing.assert_allclose(total["b"], np.arange(3.0) * sum(range(9)))
