@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelab.session import ship_package
+
 # A decimal or scientific number with optional sign, e.g. '300', '3e2', '.5', '1e-3'.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -59,10 +61,6 @@ def shortest_repr(x: str | Column) -> Column:
     ('5e-05'), NaN is 'nan'; null stays null. Java's double-to-text differs
     ('5.0E-5'), so this small formatter runs as an Arrow-batched UDF.
     """
-    from pyspark.sql import SparkSession
-
-    from farelab.session import ship_package
-
     active = SparkSession.getActiveSession()
     if active is not None:
         ship_package(active)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,18 +64,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Python tasks (Arrow-batched scorers and trainers) refer to this package's
     functions, so workers must be able to import it. The package is zipped
-    once per application on the driver and distributed with ``addPyFile``.
+    once per application into a staging folder on the Spark driver (where
+    ``addPyFile`` expects a local file) and distributed by Spark itself.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import farelab
-
-    pkg_dir = os.path.dirname(os.path.abspath(farelab.__file__))
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="farelab-pkg-")
     archive = os.path.join(staging, "farelab.zip")
-    import zipfile
-
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
