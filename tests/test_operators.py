@@ -163,3 +163,21 @@ def test_merge_by_key_keeps_one_row_per_key(spark):
     merge_by_key(spark, table, spark.createDataFrame([(2, "c"), (3, "d")], schema), "k")
     got = sorted(tuple(r) for r in read_current(spark, table).collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_merge_on_read_matches_copy_on_write(spark):
+    from farelab.operators.merge import append_batch, compact, read_latest
+
+    schema = "k long, v string"
+    batches = [[(1, "a"), (2, "b"), (2, "b")], [(2, "c"), (3, "d")], [(1, "e"), (4, "f")]]
+    cow, mor = fresh_dir(spark, "test_cow"), fresh_dir(spark, "test_mor")
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        merge_by_key(spark, cow, df, "k")
+        append_batch(spark, mor, df, "k")
+        if i == 1:
+            compact(spark, mor, "k")
+        expected = sorted(tuple(r) for r in read_current(spark, cow).collect())
+        got = sorted(tuple(r) for r in read_latest(spark, mor, "k").select("k", "v").collect())
+        assert got == expected
+    assert expected == [(1, "e"), (2, "c"), (3, "d"), (4, "f")]
