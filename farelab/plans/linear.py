@@ -18,7 +18,7 @@ from farelab.models.store import load_linear_model, save_linear_model as store_l
 from farelab.operators.metrics import metric_columns, regression_metrics
 from farelab.operators.profile import head_rows
 from farelab.plans.common import distance_fare_frame, split_clean_trips
-from farelab.plans.features import pack_features
+from farelab.plans.features import pack_features, train_vocabulary, trip_frame
 from farelab.session import fresh_dir
 from farelab.tracking.logging import log_runs
 
@@ -218,10 +218,16 @@ def linear_kfold_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_linear_model(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
-    """Store the fitted line as named parameter rows (with its signature) and return the rows."""
+    """Store the fitted line under a model URI and return its named parameter rows.
+
+    The folder holds the parameter rows with their shapes, the signature,
+    the training settings and the train vocabulary of the same split, so a
+    model folder always carries the codes its features were built with.
+    """
     model = fit_on_train(distance_fare_frame(spark, tables_dir))
     uri = model_uri or fresh_dir(spark, "save_linear_model") + "/model"
     store_linear_model(spark, model, uri)
+    train_vocabulary(trip_frame(spark, tables_dir)).write.mode("overwrite").parquet(f"{uri}/vocabulary")
     return spark.read.parquet(f"{uri}/params").select("name", "shape", "values")
 
 
