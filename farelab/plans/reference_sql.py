@@ -560,7 +560,14 @@ SELECT name, alias, seq, event_id, version, previous_version, set_at, held_until
        epoch_us(held_until - set_at) / 3.6e9 AS held_hours
 FROM e"""
 
+METRIC_HISTORY_CURVES = """
+WITH p AS (SELECT DISTINCT run_id, key, step, "timestamp", value FROM tracking_metrics),
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY run_id, key ORDER BY step, "timestamp", value) AS INTEGER) AS position,
+             count(*) OVER (PARTITION BY run_id, key) AS points FROM p)
+SELECT run_id, key, position, step, "timestamp", value, position = points AS is_current FROM o"""
+
 BY_QUERY = {
+    "metric_history_curves": METRIC_HISTORY_CURVES,
     "fare_line_monthly_error": FARE_LINE_MONTHLY_ERROR,
     "registry_alias_history": REGISTRY_ALIAS_HISTORY,
     "profile_columns": PROFILE_COLUMNS,

@@ -43,6 +43,11 @@ def search_runs_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.search_runs_wide(*tables, FARE_EXPERIMENT_PREFIX)
 
 
+def metric_history_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged point of every run's metrics in order, the data behind training-curve comparisons."""
+    return TR.metric_curves(read_table(spark, tables_dir, METRICS))
+
+
 def run_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run with its params and current metrics as maps."""
     return TR.run_maps(*[read_table(spark, tables_dir, n) for n in (RUNS, PARAMS, METRICS)])

@@ -177,3 +177,18 @@ def experiment_run_summary(experiments: DataFrame, runs: DataFrame) -> DataFrame
     for c in ["runs", "finished", "failed", "active"]:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     return out.select("experiment_id", "name", "runs", "finished", "failed", "active", "first_start", "last_start")
+
+
+def metric_curves(metrics: DataFrame) -> DataFrame:
+    """Every distinct logged point of every (run, metric) in order, flagging the current value.
+
+    Points are ordered by step, then timestamp, then value (NaN last), the
+    order that makes the final point the current value. Numbered with the
+    skew-safe per-group row number, since one run may log a great many steps.
+    """
+    points = metrics.select("run_id", "key", "step", "timestamp", "value").distinct()
+    ordered = row_number_within(points, ["run_id", "key"], [F.col("step"), F.col("timestamp"), F.col("value")], name="position")
+    sizes = points.groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("_points"))
+    return ordered.join(sizes, ["run_id", "key"]).select(
+        "run_id", "key", "position", "step", "timestamp", "value", (F.col("position") == F.col("_points")).alias("is_current")
+    )

@@ -24,7 +24,7 @@ JOBS = {
         "fare_line_monthly_error"]},
     **{n: getattr(tracking, n) for n in [
         "search_experiments", "latest_experiment", "latest_run_per_experiment", "latest_metric_values",
-        "search_runs_wide", "run_leaderboard", "typed_params", "experiment_run_summary"]},
+        "search_runs_wide", "run_leaderboard", "typed_params", "experiment_run_summary", "metric_history_curves"]},
     **{n: getattr(registry, n) for n in [
         "current_aliases", "resolve_alias", "version_metrics", "promote_challengers", "registry_integrity_check",
         "registry_snapshot", "describe_models", "describe_versions", "register_latest_run",
