@@ -112,11 +112,23 @@ def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = S
     starts[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    powers, inverses = _power_tables(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers[:n], out=total[1:])
-    hashes = mix((total[end] - total[start]) * inverses[start])
-    return Words(data, start, end, np.searchsorted(start, offsets), hashes)
+    return Words(data, start, end, np.searchsorted(start, offsets), hash_spans(data, start, end))
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of each ``data[start:end]``."""
+    powers, inverses = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * inverses[start])
+
+
+def take_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Each ``data[start:end]`` as one binary value."""
+    offsets = np.r_[0, np.cumsum(end - start)]
+    flat = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(flat)]
+    return pa.Array.from_buffers(pa.binary(), len(start), buffers)
 
 
 def covered(first: np.ndarray, spans: pa.Array, extra: int) -> np.ndarray:
