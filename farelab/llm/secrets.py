@@ -4,8 +4,8 @@ Patterns find assignments to password-like names, access keys and long hexadecim
 strings. A long unbroken string that no pattern covers is compared under two Markov
 models of its character pairs, one of random strings and one of ordinary identifiers. It
 is reported when the log-likelihood ratio is clearly on the random side. Both models are
-trained on labelled strings from a sample of the documents with a pattern match: matched
-values are random, the other long strings are ordinary.
+trained on labelled strings of sampled documents: what the patterns find is random, plain
+words and the other long strings of those documents are ordinary.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ PATTERNS = {
 LONG_STRING = r"(?<![A-Za-z0-9+/_-])()([A-Za-z0-9+/_-]{20,}+)"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SAMPLE_DOCUMENTS = 2000
+WORD_DOCUMENTS = 200
 LEAST_RATIO = 12.0
 
 # Marks around a match. In the text itself they are replaced first, by a character no pattern knows.
@@ -66,10 +67,12 @@ def _pair(value: Column, at: Column) -> Column:
     return (first - 1) * len(ALPHABET) + second
 
 
-def _pair_ratios(found: DataFrame) -> list[float]:
+def _pair_ratios(found: DataFrame, texts: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, random against ordinary, from labelled strings."""
-    labelled = found.select(F.explode("patterns.value").alias("value"), F.lit(True).alias("random")).union(
-        found.select(F.explode("strings.value"), F.lit(False))
+    labelled = (
+        found.select(F.explode("patterns.value").alias("value"), F.lit(True).alias("random"))
+        .union(found.select(F.explode("strings.value"), F.lit(False)))
+        .union(texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_/-]{4,}"), F.lit(0))), F.lit(False)))
     )
     plain = labelled.where(F.length("value") > 1).withColumn("value", F.regexp_replace("value", "[.=]", "/"))
     pairs = plain.select("random", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at"), "value")
@@ -81,12 +84,16 @@ def _pair_ratios(found: DataFrame) -> list[float]:
 
     def given_first(table: list[float]) -> list[float]:
         rows = [table[i : i + size] for i in range(0, size * size, size)]
-        return [math.log(n / sum(row)) for row in rows for n in row]
+        return [n / sum(row) for row in rows for n in row]
 
-    return [a - b for a, b in zip(given_first(tables[True]), given_first(tables[False]))]
+    # Random strings use alphabets that the samples may lack, so half the model is an even one.
+    pairs = zip(given_first(tables[True]), given_first(tables[False]))
+    return [math.log(0.5 / size + 0.5 * a) - math.log(b) for a, b in pairs]
 
 
-def find_secrets(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, word_documents: int = WORD_DOCUMENTS
+) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``.
 
     ``spans`` lists ``(start, kind, stop, value)`` in order of start, in characters from
@@ -94,7 +101,7 @@ def find_secrets(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> D
     pattern, and ``random`` for strings that only the character models tell. Null and
     empty texts have no spans. Without any labelled secret the models see every pair as
     equally random. The models learn from at most ``sample_documents`` documents with a
-    match, taken by hash. Only ``doc_id`` and ``text`` are read.
+    match and from the words of ``word_documents`` documents, taken by hash. Only ``doc_id`` and ``text`` are read.
     """
     text, marks = F.coalesce("text", F.lit("")), (_OPEN, _VALUE, _CLOSE)
     taken = text.contains(_OPEN) | text.contains(_VALUE) | text.contains(_CLOSE)
@@ -115,9 +122,11 @@ def find_secrets(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> D
         return ~F.exists("patterns", lambda known: (known["start"] < string["stop"]) & (string["start"] < known["stop"]))
 
     found = materialize(found.withColumn("strings", F.filter("strings", apart)))
-    sample = found.where(F.size("patterns") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    by_hash = [F.xxhash64("doc_id"), "doc_id"]
+    sample = found.where(F.size("patterns") > 0).orderBy(*by_hash).limit(sample_documents)
+    texts = plain.orderBy(*by_hash).limit(word_documents)
     # One literal that the planner turns into an array once.
-    ratios = F.split(F.lit(" ".join(map(repr, _pair_ratios(sample)))), " ").cast("array<double>")
+    ratios = F.split(F.lit(" ".join(map(repr, _pair_ratios(sample, texts)))), " ").cast("array<double>")
 
     def looks_random(string: Column) -> Column:
         places = F.sequence(F.lit(1), F.length(string["value"]) - 1)
