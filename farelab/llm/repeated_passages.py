@@ -19,6 +19,7 @@ nothing. Windows are compared by 64-bit hashes of their words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -104,9 +105,25 @@ def _judge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, for the way to another task."""
+    for batch in batches:
+        texts = batch.column("text").cast(pa.large_binary()).to_pylist()
+        packed = pa.array([None if t is None else zlib.compress(t, 1) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "packed": packed})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            texts = [None if t is None else zlib.decompress(t) for t in part.column("packed").to_pylist()]
+            yield part.append_column("text", pa.array(texts, pa.large_binary()))
+
+
 def _open_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hash and position of every window that starts in a document's open stretches."""
-    for batch in batches:
+    for batch in _unpacked(batches):
         for part in slices(batch):
             words = split_words(part.column("text"))
             at, hashes = words.windows(window)
@@ -122,7 +139,7 @@ def _open_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _unpacked(batches):
         for part in slices(batch):
             words = split_words(part.column("text"))
             gone = covered(words.first, part.column("spans"), window - 1)
@@ -159,6 +176,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    packed = docs.mapInArrow(_pack, "doc_id bigint, packed binary")
     known = docs.where("doc_id is not null")
     order = ["anchor", "content", "doc_id", "start"]
     judged = materialize(
@@ -168,8 +186,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         .mapInArrow(_judge_sorted, "doc_id bigint, start int, stop int, repeats boolean")
     )
     passages = materialize(
-        known.join(_by_document(judged.where("not repeats")), "doc_id")
-        .select("doc_id", "text", "spans")
+        packed.join(_by_document(judged.where("not repeats")), "doc_id")
+        .select("doc_id", "packed", "spans")
         .mapInArrow(partial(_open_windows, window=window), "passage bigint, doc_id bigint, start int")
     )
     earliest = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
@@ -178,8 +196,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         later.select("doc_id", "start", (F.col("start") + 1).alias("stop"))
     )
     return (
-        docs.join(_by_document(gone), "doc_id", "left")
-        .select("doc_id", "text", "spans")
+        packed.join(_by_document(gone), "doc_id", "left")
+        .select("doc_id", "packed", "spans")
         .mapInArrow(partial(_cut_words, window=window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
     )
 
