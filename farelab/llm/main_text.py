@@ -128,10 +128,11 @@ def main_text(page: str | None) -> str:
         near = [(w, values[j]) for w, j in zip(SMOOTHING, range(i - half, i + half + 1)) if 0 <= j < len(values)]
         smooth.append(sum(w * v for w, v in near) / sum(w for w, _ in near))
     typical = sum(v * len(text) for v, (_, text) in zip(smooth, blocks)) / sum(len(text) for _, text in blocks)
-    chosen: dict[str, bool] = {}
+    totals: dict[str, float] = {}
     for value, (path, _) in zip(smooth, blocks):
-        chosen[path] = chosen.get(path, False) or value >= LEAST_SHARE * typical
-    return "\n\n".join(text for path, text in blocks if chosen[path])
+        totals[path] = totals.get(path, 0.0) + value
+    chosen = {path for path, total in totals.items() if total / sums[path][0] >= LEAST_SHARE * typical}
+    return "\n\n".join(text for path, text in blocks if path in chosen)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
