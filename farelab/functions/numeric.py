@@ -24,19 +24,19 @@ def safe_ln(x: str | Column) -> Column:
 
 
 def parse_number(text: str | Column) -> Column:
-    """Read logged text as a double, ignoring surrounding blanks.
+    """Read logged text as a double, ignoring surrounding white space.
 
     Accepts plain decimals and scientific notation only; anything else
     (words, hex, 'NaN', type suffixes) gives null rather than an error.
     """
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
 
 
 def is_whole(x: str | Column) -> Column:
     """True for finite whole numbers, false for other numbers, null for null."""
     v = _col(x)
-    return F.when(v.isNotNull(), ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v == F.floor(v)))
+    return F.when(v.isNotNull(), ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v == F.rint(v)))
 
 
 def hash_fraction_key(key: str | Column, seed: int) -> Column:

@@ -2,10 +2,8 @@
 
 Vocabularies hold one row per distinct category value, so they are bounded
 by the features' cardinality, not by the number of trips (24 hours, two
-halves of the day, seven weekdays here). Lookups into them are inlined as
-map literals -- a pure column expression inside whole-stage codegen, with no
-join -- after checking that the table really is small; a larger table is
-joined instead.
+halves of the day, seven weekdays here). Lookups into them are joins with a
+stored table; the planner knows its size and picks the kind of join.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelab.session import write_table
+
 # Categorical and numeric feature columns of a trip, in model order
 # (longitude precedes latitude here).
 CATEGORICAL = ["hour", "am_or_pm", "day_of_week"]
@@ -33,9 +33,6 @@ MAX_EMBEDDING_WIDTH = 50
 # Batch-normalisation epsilon added to the variance.
 BN_EPSILON = 1e-5
 
-# Largest lookup table inlined into an expression; bigger ones are joined.
-MAX_INLINE_ENTRIES = 10_000
-
 
 def fit_vocabulary(df: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
     """Distinct non-null values of each column, sorted in their own type and coded from 0.
@@ -76,38 +73,18 @@ def embedding_sizes(vocab: DataFrame, columns: list[str] = CATEGORICAL) -> DataF
     return sized.crossJoin(F.broadcast(total)).orderBy("_pos").select("column", "k", "width", "total_width")
 
 
-def _inline_map(rows: list, key: str, value: str) -> Column:
-    args = []
-    for r in rows:
-        args.extend([F.lit(r[key]), F.lit(r[value])])
-    return F.create_map(*args) if args else F.create_map().cast("map<string,bigint>")
-
-
-def collect_small(df: DataFrame, limit: int | None = None) -> list | None:
-    """Rows of ``df`` when there are at most ``limit`` (default ``MAX_INLINE_ENTRIES``) of them, else None."""
-    limit = MAX_INLINE_ENTRIES if limit is None else limit
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
 def encode(df: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORICAL, suffix: str = "_code") -> DataFrame:
     """Add ``<column><suffix>`` codes from ``vocab``; null or unseen values code to -1.
 
-    The vocabulary is read once; when it is small it becomes one map literal
-    per column, otherwise each column is joined to it.
+    The vocabulary is written once and joined to each column. As a stored table its
+    size is known, so the planner sends a small one to every task.
     """
-    rows = collect_small(vocab.where(F.col("column").isin(columns)))
-    out = df
+    stored, out = write_table(vocab, "vocabulary"), df
     for c in columns:
-        if rows is not None:
-            entries = [r for r in rows if r["column"] == c]
-            lookup = F.try_element_at(_inline_map(entries, "value", "code"), F.col(c).cast("string"))
-            out = out.withColumn(f"{c}{suffix}", F.coalesce(lookup, F.lit(-1)).cast("bigint"))
-        else:
-            renamed = vocab.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias(f"{c}{suffix}"))
-            out = out.join(renamed, F.col(c).cast("string") == F.col("_v"), "left").drop("_v").withColumn(
-                f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(-1)).cast("bigint")
-            )
+        code = f"{c}{suffix}"
+        entries = stored.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("code").alias(code))
+        joined = out.drop(code).join(entries, F.col(c).cast("string") == F.col("_value"), "left").drop("_value")
+        out = joined.withColumn(code, F.coalesce(F.col(code), F.lit(-1)).cast("bigint"))
     return out
 
 
@@ -162,39 +139,17 @@ def normalize(df: DataFrame, stats: DataFrame, numerics: str = "numerics", outpu
 def embedding_lookup(df: DataFrame, tables: DataFrame, codes: str = "codes", output: str = "embedded", n_cat: int = 3) -> DataFrame:
     """Replace each code by its vector from ``tables(column_index, code, vector)`` and concatenate.
 
-    Small tables become map literals (no join). Larger ones are joined: each
-    row's codes are exploded with their position, joined on (column, code),
-    and the vectors gathered back per row in column order. A code with no
-    vector (-1, or unseen) fails the job instead of giving a row.
+    One left join per column, whatever the tables' size. A code with no vector
+    (-1, or unseen) fails the job instead of giving a row.
     """
-    rows = collect_small(tables)
-    if rows is None:
-        return _embedding_join(df, tables, codes, output, n_cat)
-    parts = []
+    stored, out = write_table(tables, "embeddings"), df
     for c in range(n_cat):
-        table = {}
-        for r in rows:
-            if r["column_index"] == c:
-                table[r["code"]] = r["vector"]
-        args = []
-        for k, vec in sorted(table.items()):
-            args.extend([F.lit(k), F.array(*[F.lit(float(v)) for v in vec])])
-        lookup = F.try_element_at(F.create_map(*args), F.col(codes)[c]) if args else F.lit(None).cast("array<double>")
-        parts.append(_or_fail(lookup, F.col(codes)[c], c))
-    return df.withColumn(output, F.concat(*parts))
+        vectors = stored.where(F.col("column_index") == c).select(F.col("code").alias("_code"), F.col("vector").alias(f"_vector{c}"))
+        out = out.join(vectors, F.col(codes)[c] == F.col("_code"), "left").drop("_code")
+    parts = [_or_fail(F.col(f"_vector{c}"), F.col(codes)[c], c) for c in range(n_cat)]
+    return out.withColumn(output, F.concat(*parts)).drop(*(f"_vector{c}" for c in range(n_cat)))
 
 
 def _or_fail(vector: Column, code: Column, column_index) -> Column:
     message = F.concat(F.lit("no embedding for code "), code.cast("string"), F.lit(" of column "), F.lit(column_index).cast("string"))
     return F.when(vector.isNull(), F.raise_error(message)).otherwise(vector)
-
-
-def _embedding_join(df: DataFrame, tables: DataFrame, codes: str, output: str, n_cat: int) -> DataFrame:
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", F.posexplode(F.slice(F.col(codes), 1, n_cat)).alias("column_index", "code"))
-    found = exploded.join(
-        tables.select(F.col("column_index").cast("int").alias("column_index"), "code", "vector"), ["column_index", "code"], "left"
-    ).withColumn("vector", _or_fail(F.col("vector"), F.col("code"), F.col("column_index")))
-    gathered = found.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("column_index", "vector"))).alias("_parts"))
-    vectors = gathered.select("_row", F.flatten(F.transform("_parts", lambda p: p["vector"])).alias(output))
-    return keyed.join(vectors, "_row").drop("_row")

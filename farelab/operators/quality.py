@@ -83,11 +83,16 @@ def with_reason(trips: DataFrame) -> DataFrame:
 def dedupe_trips(trips: DataFrame, key: str = "trip_id") -> DataFrame:
     """One row per ``key``; copies are identical so any one serves.
 
-    Planned as a hash aggregate on ``key`` with a partial (map-side) stage, so
-    repeated deliveries collapse before the shuffle and no key can be hot: the
-    key is a record id. Idempotent.
+    Planned as a hash aggregate with a partial (map-side) stage, so repeated
+    deliveries collapse before the shuffle and no key can be hot: the key is a
+    record id. Text columns are grouped by as well, which copies share anyway;
+    as aggregated values they would force a sort. Idempotent.
     """
-    return trips.dropDuplicates([key])
+    return trips.dropDuplicates([key, *(c for c in _text_columns(trips) if c != key)])
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
@@ -104,16 +109,10 @@ def delivery_groups(trips: DataFrame) -> DataFrame:
     A single aggregation on ``trip_id`` (partial stage first): the result is
     all a validation report needs, without a window or a sort.
     """
-    others = [c for c in trips.columns if c != "trip_id"]
-    return (
-        with_reason(trips)
-        .groupBy("trip_id")
-        .agg(
-            *[F.first(c).alias(c) for c in others],
-            F.first("reason").alias("reason"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-    )
+    keys = ["trip_id", *_text_columns(trips)]
+    others = [c for c in trips.columns if c not in keys]
+    grouped = trips.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+    return with_reason(grouped).select(*trips.columns, "reason", "copies")
 
 
 def expand_deliveries(groups: DataFrame) -> DataFrame:

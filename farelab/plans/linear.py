@@ -17,10 +17,12 @@ from farelab.models import linear as L
 from farelab.models.store import load_linear_model, save_linear_model as store_linear_model
 from farelab.operators.metrics import metric_columns, regression_metrics
 from farelab.operators.profile import head_rows
-from farelab.plans.common import distance_fare_frame, split_clean_trips
+from farelab.plans.common import FARE_EXPERIMENT_PREFIX, distance_fare_frame, split_clean_trips
 from farelab.plans.features import pack_features, train_vocabulary, trip_frame
 from farelab.session import fresh_dir
-from farelab.tracking.logging import log_runs
+from farelab.sources.tables import EXPERIMENTS, read_table
+from farelab.tracking.logging import create_experiment, log_runs
+from farelab.tracking.runs import latest_experiment
 
 HISTORY_EPOCHS = [0, 1, 2, 3, 49]
 SWEEP_RATES = [0.0001, 0.0005, 0.001, 0.002]
@@ -181,7 +183,10 @@ def linear_rate_sweep(spark: SparkSession, tables_dir: str, tracking_dir: str |
                 "R2 test": r.get("test_r2"),
             }
         runs.append({"params": {"n_epochs": str(L.DEFAULT_EPOCHS), "lr": repr(r["lr"])}, "metrics": metrics})
-    log_runs(spark, tracking_dir or fresh_dir(spark, "linear_rate_sweep"), runs, run_name_prefix="lr-sweep")
+    store = tracking_dir or fresh_dir(spark, "linear_rate_sweep")
+    found = latest_experiment(read_table(spark, tables_dir, EXPERIMENTS), FARE_EXPERIMENT_PREFIX).first()
+    experiment = found["experiment_id"] if found else create_experiment(spark, store, FARE_EXPERIMENT_PREFIX)
+    log_runs(spark, store, runs, experiment_id=experiment, run_name_prefix="lr-sweep")
     return spark.createDataFrame(rows, schema)
 
 

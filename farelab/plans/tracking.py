@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelab.models import linear as L
 from farelab.models.store import save_linear_model as store_linear_model
-from farelab.plans.common import distance_fare_frame
+from farelab.plans.common import FARE_EXPERIMENT_PREFIX, distance_fare_frame
 from farelab.plans.linear import _holdout, fit_on_train
 from farelab.session import fresh_dir
 from farelab.sources.tables import EXPERIMENTS, METRICS, PARAMS, RUNS, read_table
 from farelab.tracking import logging as TL
 from farelab.tracking import runs as TR
 
-# Experiment path prefix of the fare-model runs, matched with SQL LIKE.
-FARE_EXPERIMENT_PREFIX = "/Users/ml-owner@example.test/Taxi_Fare_Prediction"
 
 
 def search_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +76,6 @@ def log_training_run(spark: SparkSession, tables_dir: str, store: str | None = N
     """
     store = store or fresh_dir(spark, "tracking_store")
     experiments = read_table(spark, tables_dir, EXPERIMENTS)
-    runs = read_table(spark, tables_dir, RUNS)
     found = TR.latest_experiment(experiments, FARE_EXPERIMENT_PREFIX).first()
     eid = found["experiment_id"] if found else TL.create_experiment(spark, store, FARE_EXPERIMENT_PREFIX)
 
@@ -94,7 +91,7 @@ def log_training_run(spark: SparkSession, tables_dir: str, store: str | None = N
             "R2 test": metrics["test"]["r2"] if "test" in metrics else None,
         },
     }
-    (run_id,) = TL.log_runs(spark, store, [logged], eid, "distance-fare", existing_runs=runs)
+    (run_id,) = TL.log_runs(spark, store, [logged], eid, "distance-fare")
     store_linear_model(spark, model, f"{store}/artifacts/{eid}/{run_id}/artifacts/model")
     rows = [(run_id, eid, "param", k, v, None) for k, v in logged["params"].items()]
     rows += [(run_id, eid, "metric", k, None, v) for k, v in logged["metrics"].items()]

@@ -83,6 +83,13 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def write_table(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` as Parquet in a new folder below the checkpoint root and read it back, with its size known."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a frame reading it back (lineage cut).
 

@@ -61,24 +61,32 @@ def start_trip_ingest(
     spark: SparkSession,
     source_dir: str,
     clean_dir: str,
-    quarantine_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest query; with ``available_now`` it stops once the folder is drained."""
     validated = with_reason(trip_stream(spark, source_dir, max_files_per_trigger))
-    fresh = validated.dropDuplicates(["trip_id"])
+    fresh = validated.where("reason is null").dropDuplicates(["trip_id"]).select(*TRIP_COLUMNS)
+    return _start(fresh, clean_dir, checkpoint_dir, available_now)
+
+
+def start_trip_quarantine(
+    spark: SparkSession,
+    source_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the query that keeps every invalid delivered row, repeated deliveries included."""
+    validated = with_reason(trip_stream(spark, source_dir, max_files_per_trigger))
+    return _start(validated.where("reason is not null"), quarantine_dir, checkpoint_dir, available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch(clean_dir, batch.where(F.col("reason").isNull()).select(*TRIP_COLUMNS), batch_id)
-            _write_batch(quarantine_dir, batch.where(F.col("reason").isNotNull()), batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+def _start(rows: DataFrame, path: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(path, batch, batch_id))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -89,10 +97,14 @@ def run_trip_ingest(spark: SparkSession, source_dir: str, out_dir: str, max_file
     Returns the clean table. Calling it again after more files arrive
     processes only the new files.
     """
-    q = start_trip_ingest(
-        spark, source_dir, f"{out_dir}/clean", f"{out_dir}/quarantine", f"{out_dir}/checkpoints/ingest", max_files_per_trigger
-    )
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    started = [
+        start_trip_ingest(spark, source_dir, f"{out_dir}/clean", f"{out_dir}/checkpoints/ingest", max_files_per_trigger),
+        start_trip_quarantine(
+            spark, source_dir, f"{out_dir}/quarantine", f"{out_dir}/checkpoints/quarantine", max_files_per_trigger
+        ),
+    ]
+    for query in started:
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
     return read_batch_table(spark, f"{out_dir}/clean", TRIP_SCHEMA)

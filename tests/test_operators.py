@@ -108,17 +108,6 @@ def test_vocabulary_sorts_in_own_type_and_encodes_unseen(spark):
     assert got == [(2, 0, -1), (1, -1, 0), (-1, 1, 1), (0, 0, 2)]
 
 
-def test_encode_join_path_matches_inline(spark, monkeypatch):
-    df = spark.createDataFrame([(10, "pm", "Wed"), (2, "am", "Fri"), (0, "am", "Mon")], "hour int, am_or_pm string, day_of_week string")
-    vocab = FT.fit_vocabulary(df)
-    probe = spark.createDataFrame([(10, "am", "Sun"), (2, None, "Fri"), (None, "pm", "Mon")], "hour int, am_or_pm string, day_of_week string")
-    cols = ["hour", "am_or_pm", "day_of_week", "hour_code", "am_or_pm_code", "day_of_week_code"]
-    inline = sorted(tuple(str(v) for v in r) for r in FT.encode(probe, vocab).select(*cols).collect())
-    monkeypatch.setattr(FT, "MAX_INLINE_ENTRIES", 1)
-    joined = sorted(tuple(str(v) for v in r) for r in FT.encode(probe, vocab).select(*cols).collect())
-    assert joined == inline
-
-
 def test_embedding_widths(spark):
     rows = [("hour", str(i), i) for i in range(24)] + [("am_or_pm", v, i) for i, v in enumerate(["am", "pm"])]
     rows += [("day_of_week", str(i), i) for i in range(7)] + [("other", str(i), i) for i in range(200)]
@@ -144,16 +133,29 @@ def test_embedding_lookup_fails_on_unknown_code(spark):
         FT.embedding_lookup(bad, tables).collect()
 
 
-def test_embedding_lookup_join_path_matches_inline(spark, monkeypatch):
-    tables = spark.createDataFrame([(0, 0, [1.0]), (0, 1, [1.5]), (1, 0, [2.0, 2.5]), (2, 0, [3.0])], "column_index int, code long, vector array<double>")
-    df = spark.createDataFrame([(1, [0, 0, 0]), (2, [1, 0, 0])], "trip_id long, codes array<bigint>")
-    inline = {r.trip_id: r.embedded for r in FT.embedding_lookup(df, tables).collect()}
-    monkeypatch.setattr(FT, "MAX_INLINE_ENTRIES", 2)
-    joined = {r.trip_id: r.embedded for r in FT.embedding_lookup(df, tables).collect()}
-    assert joined == inline == {1: [1.0, 2.0, 2.5, 3.0], 2: [1.5, 2.0, 2.5, 3.0]}
-    bad = spark.createDataFrame([(3, [0, 5, 0])], "trip_id long, codes array<bigint>")
-    with pytest.raises(Exception):
-        FT.embedding_lookup(bad, tables).collect()
+def test_embedding_lookup_keeps_every_row_of_many_files(spark):
+    """Each row of a many-file table gets its own vectors, also beside a large vector table."""
+    vectors = spark.range(3 * 20_000).selectExpr("int(id % 3) column_index", "id div 3 code", "array(double(id div 3)) vector")
+    source = fresh_dir(spark, "test_many_files")
+    spark.range(5000).selectExpr("id trip_id", "array(id, id * 2, id * 3) codes").repartition(24).write.parquet(source)
+    rows = FT.embedding_lookup(spark.read.parquet(source), vectors).collect()
+    assert len(rows) == 5000
+    assert all(r.embedded == [r.trip_id, r.trip_id * 2, r.trip_id * 3] for r in rows)
+
+
+def test_constant_labels_have_r2_one_or_zero(spark):
+    """1,000 equal labels over seven partitions, where rounding leaves a tiny variance."""
+    rows = spark.range(0, 1000, 1, 7).selectExpr("7.3D y", "7.3D same", "7.0D other")
+    assert regression_metrics(rows, "y", "same").first().r2 == 1.0
+    assert regression_metrics(rows, "y", "other").first().r2 == 0.0
+
+
+def test_text_keys_do_not_force_a_sort(spark):
+    from farelab.operators.quality import dedupe_trips
+
+    trips = spark.createDataFrame([(1, "m", 2.0), (1, "m", 2.0)], "trip_id long, medallion string, fare_amount double")
+    plan = dedupe_trips(trips)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_merge_by_key_keeps_one_row_per_key(spark):

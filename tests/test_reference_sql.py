@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from farelab.plans import approx, cleaning, explore, features, linear, registry, tracking
-from farelab.plans.oracles import reference_sql_by_query
+from farelab.plans.reference_sql import BY_QUERY
 
 JOBS = {
     **{n: getattr(explore, n) for n in [
@@ -30,7 +30,7 @@ JOBS = {
         "registry_snapshot", "describe_models", "describe_versions", "register_latest_run",
         "champion_challenger_cycle", "registry_alias_history"]},
 }
-SQL = reference_sql_by_query()
+SQL = BY_QUERY
 
 
 def test_every_reference_sql_has_a_job():
