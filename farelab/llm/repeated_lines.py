@@ -22,18 +22,19 @@ from farelab.sources.tables import read_table
 LEAST_WORDS = 8
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(at, content)`` per line: its document and number, and its text."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    return lines.select(F.struct("doc_id", "line").alias("at"), "content")
+def _words() -> Column:
+    """Words of a line. Most lines hold no other white space than spaces, where splitting needs no pattern."""
+    line = F.col("content")
+    other = line.contains("\t") | line.contains("\v") | line.contains("\f") | line.contains("\r")
+    parts = F.when(other, F.split(line, r"[\x20\x09-\x0D]", -1)).otherwise(F.split(line, " ", -1))
+    return F.array_remove(parts, "")
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    """``(at, words, key)`` per line with a word: its words as hashes, and their common hash."""
-    words = F.transform(
-        F.regexp_extract_all("content", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), lambda w: F.shiftright(F.xxhash64(w), 24)
-    )
-    hashed = lines.select("at", words.alias("words")).where(F.size("words") > 0)
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(at, words, key)`` per line with a word: its document and number, its words as hashes, and their hash."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
+    words = F.transform(_words(), lambda w: F.shiftright(F.xxhash64(w), 24))
+    hashed = lines.select(F.struct("doc_id", "line").alias("at"), words.alias("words")).where(F.size("words") > 0)
     return hashed.withColumn("key", F.xxhash64("words"))
 
 
@@ -95,7 +96,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     lines = _lines(docs)
     long = F.size("words") >= least_words
-    placed = materialize(_with_words(lines).select("at", "key", F.when(long, _halves()).alias("halves")))
+    placed = materialize(lines.select("at", "key", F.when(long, _halves()).alias("halves")))
     first = placed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     first = materialize(first)
     equal = (
@@ -108,8 +109,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     halves = placed.where("halves is not null").select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     similar = halves.join(shared.select("half"), "half").select("key").distinct()
-    chosen = lines.join(first.join(similar, "key").select(F.col("first").alias("at")), "at")
-    candidates = materialize(_with_words(chosen).dropDuplicates(["key"]))
+    candidates = materialize(lines.join(first.join(similar, "key").select(F.col("first").alias("at")), "at").dropDuplicates(["key"]))
     variants = candidates.select("key", "at", F.explode(_variants()).alias("variant"))
     earliest = variants.groupBy("variant").agg(
         F.min(F.struct("at", "key")).alias("lead"), F.count("*").alias("n")
