@@ -88,11 +88,14 @@ def encode(df: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORICAL, su
     return out
 
 
-def feature_rows(df: DataFrame, vocab: DataFrame, key: str = "trip_id") -> DataFrame:
-    """``(key, split, codes, numerics, label)`` model rows from trips with time parts and distance."""
+def feature_rows(df: DataFrame, vocab: DataFrame, *keep: str) -> DataFrame:
+    """``(trip_id, split, codes, numerics, label)`` model rows from trips with time parts and distance.
+
+    ``keep`` names the columns to have in place of ``trip_id``.
+    """
     coded = encode(df, vocab)
     return coded.select(
-        key,
+        *(keep or ["trip_id"]),
         "split",
         F.array(*[F.col(f"{c}_code") for c in CATEGORICAL]).alias("codes"),
         F.array(*[F.col(c).cast("double") for c in NUMERIC]).alias("numerics"),

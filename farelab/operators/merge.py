@@ -1,123 +1,27 @@
-"""Keyed upserts into a versioned Parquet table: copy-on-write snapshots or merge-on-read.
+"""Keyed upserts into a Parquet table whose partitions keep each batch's work local.
 
-A table folder holds ``data/version=<n>`` snapshots and a small ``log``
-table listing committed versions. A merge reads the latest committed
-snapshot, drops the rows whose key the batch carries (a left anti join on
-the key), appends the batch's rows, writes the result as the next snapshot
-and only then appends the version to the log -- so readers never see a
-half-written snapshot and no key is ever held twice. The key join is a
-shuffle on the key (no hot key: it is a record id).
+A record keeps its partition value for life (a trip's pickup date), so a batch only
+concerns the partitions it has rows for. Those are rewritten; all other files stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from farelab.session import materialize
+from farelab.sources.tables import read_written
 
-def _log_path(table_dir: str) -> str:
-    return f"{table_dir}/log"
 
+def upsert_partitions(rows: DataFrame, path: str, key: str, partition: str) -> None:
+    """Insert new keys into the table at ``path`` and replace the rows of known ones.
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Latest committed version, or None for a table not created yet."""
-    try:
-        row = spark.read.parquet(_log_path(table_dir)).agg(F.max("version")).first()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-    return row[0]
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    v = current_version(spark, table_dir)
-    if v is None:
-        return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(f"{table_dir}/data/version={v}")
-
-
-def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, key: str) -> int:
-    """Insert new keys and replace existing ones with the batch's rows; returns the new version.
-
-    Within the batch one row per key is kept (repeated deliveries are copies).
+    ``rows`` may repeat a key with equal rows; one of them is kept. The ``partition``
+    column must not be null, and a key must always come with the same value of it.
+    The new partitions are complete in the checkpoint folder before any old one goes.
     """
-    rows = batch.dropDuplicates([key])
-    v = current_version(spark, table_dir)
-    if v is None:
-        merged = rows
-        nxt = 1
-    else:
-        old = spark.read.parquet(f"{table_dir}/data/version={v}")
-        merged = old.join(rows.select(key), key, "left_anti").unionByName(rows.select(*old.columns))
-        nxt = v + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/data/version={nxt}")
-    spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(_log_path(table_dir))
-    return nxt
-
-
-# Merge-on-read layout: each batch is appended once, in its own ``deltas/version-<n>`` folder, with its
-# version; readers keep, per key, the row of the highest version. Writing a batch costs only the
-# batch; a compaction folds everything into a ``base/version-<n>`` snapshot when reads start to pay
-# for too many versions.
-
-
-def _mor_log(table_dir: str) -> str:
-    return f"{table_dir}/mor_log"
-
-
-def _mor_state(spark: SparkSession, table_dir: str) -> tuple[int, int | None]:
-    """(latest version, latest compacted base version or None); (0, None) for a new table."""
-    try:
-        log = spark.read.parquet(_mor_log(table_dir))
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return 0, None
-        raise
-    row = log.agg(F.max("version").alias("v"), F.max(F.when(F.col("kind") == "base", F.col("version"))).alias("b")).first()
-    return int(row["v"] or 0), row["b"]
-
-
-def append_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str) -> int:
-    """Append one batch (one row per key) as the next version; returns that version."""
-    version, _ = _mor_state(spark, table_dir)
-    nxt = version + 1
-    batch.dropDuplicates([key]).withColumn("_version", F.lit(nxt)).write.mode("overwrite").parquet(
-        f"{table_dir}/deltas/version-{nxt}"
-    )
-    spark.createDataFrame([(nxt, "delta")], "version int, kind string").write.mode("append").parquet(_mor_log(table_dir))
-    return nxt
-
-
-def read_latest(spark: SparkSession, table_dir: str, key: str, schema: str | None = None) -> DataFrame:
-    """The table as of its latest version: per key, the row of the highest version.
-
-    One aggregation on the key (a record id, so no hot key) over the base
-    snapshot and the deltas written after it.
-    """
-    version, base = _mor_state(spark, table_dir)
-    if version == 0:
-        return spark.createDataFrame([], schema) if schema else None
-    parts = []
-    if base is not None:
-        parts.append(spark.read.parquet(f"{table_dir}/base/version-{base}").withColumn("_version", F.lit(base)))
-    deltas = [v for v in range((base or 0) + 1, version + 1)]
-    if deltas:
-        paths = [f"{table_dir}/deltas/version-{v}" for v in deltas]
-        parts.append(spark.read.parquet(*paths))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    cols = [c for c in rows.columns if c not in (key, "_version")]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), "_version").alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def compact(spark: SparkSession, table_dir: str, key: str) -> int:
-    """Fold the base and all deltas into a new base snapshot at the latest version."""
-    version, _ = _mor_state(spark, table_dir)
-    if version == 0:
-        return 0
-    read_latest(spark, table_dir, key).write.mode("overwrite").parquet(f"{table_dir}/base/version-{version}")
-    spark.createDataFrame([(version, "base")], "version int, kind string").write.mode("append").parquet(_mor_log(table_dir))
-    return version
+    spark = rows.sparkSession
+    rows = materialize(rows.dropDuplicates([key]))
+    old = read_written(spark, path, rows.schema).join(rows.select(partition).distinct(), partition, "left_semi")
+    kept = old.join(rows.select(key), key, "left_anti").select(*rows.columns)
+    merged = materialize(kept.unionByName(rows))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)

@@ -114,18 +114,16 @@ def log_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explore_trips_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exploration job: one snapshot of the trips feeds six summaries.
 
-    The snapshot is the trip table's file list, pinned once: Parquet files
-    are immutable, so every summary reads exactly the same rows even if
-    files are added to the folder meanwhile, and nothing has to be cached
-    (at scale a cache of the whole table would spill to executor disks).
+    The table's files are listed once, when it is opened. Parquet files are
+    immutable, so every summary reads the same rows even if files are added
+    to the folder meanwhile, and nothing has to be cached.
     The fare and log-fare histograms, the pickup centroid, the pickup
     density grid and the distance-fare bins are each written as a Parquet
     table under ``out_dir`` (a fresh folder below the checkpoint root by
     default). Returns the column profile of the same snapshot.
     """
     out = out_dir or fresh_dir(spark, "explore_trips_report")
-    raw = read_table(spark, tables_dir, TRIPS)
-    snap = spark.read.schema(raw.schema).parquet(*raw.inputFiles())
+    snap = read_table(spark, tables_dir, TRIPS)
     trips = snap.select(*TRIP_COLUMNS)
     tables = {
         "fare_histogram": P.equal_width_bins(trips, "fare_amount", FARE_BINS),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelab.functions.geo import trip_distance_km
 from farelab.functions.timeparts import with_time_parts
 from farelab.operators import features as FT
-from farelab.operators.merge import append_batch, merge_by_key
+from farelab.operators.merge import upsert_partitions
 from farelab.operators.quality import clean_trips
 from farelab.operators.split import with_split
 from farelab.plans.common import split_clean_trips
@@ -89,23 +89,15 @@ def normalize_numerics(spark: SparkSession, tables_dir: str, model_dir: str | No
     return FT.normalize(feats, stats).select("trip_id", "split", "normalized")
 
 
-def upsert_trip_features(
-    spark: SparkSession, table_dir: str, batch: DataFrame, vocab: DataFrame, layout: str = "copy_on_write"
-) -> int:
+def upsert_trip_features(table_dir: str, batch: DataFrame, vocab: DataFrame) -> None:
     """Merge one batch of delivered trip records into the feature table by trip_id.
 
     The batch's clean rows become feature rows with the given (fixed)
-    vocabulary and the seeded hash split -- which depends only on trip_id,
-    so it is the same whatever batch a trip arrives in -- then new trips are
-    inserted and re-delivered ones replaced. ``copy_on_write`` rewrites the
-    table into a new snapshot (it never holds a trip_id twice);
-    ``merge_on_read`` appends the batch as a new version and resolves the
-    latest row per trip_id when read (``read_latest``), which keeps each
-    merge proportional to the batch on very large tables. Returns the
-    committed version.
+    vocabulary and the seeded hash split, which depends only on trip_id, so it
+    is the same whatever batch a trip arrives in. New trips are inserted and
+    re-delivered ones replaced. The table is partitioned by pickup date, and
+    only the dates in the batch are rewritten.
     """
     trips = with_time_parts(with_split(clean_trips(batch)).withColumn("distance_km", trip_distance_km()))
-    rows = FT.feature_rows(trips, vocab)
-    if layout == "merge_on_read":
-        return append_batch(spark, table_dir, rows, "trip_id")
-    return merge_by_key(spark, table_dir, rows, "trip_id")
+    dated = trips.withColumn("pickup_date", F.to_date("pickup_datetime"))
+    upsert_partitions(FT.feature_rows(dated, vocab, "trip_id", "pickup_date"), table_dir, "trip_id", "pickup_date")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from farelab.functions.numeric import shortest_repr
 from farelab.registry import aliases as RA
-from farelab.session import fresh_dir
-from farelab.sources.tables import ALIAS_EVENTS, EXPERIMENTS, METRICS, MODELS, RUNS, VERSIONS, read_table
+from farelab.session import fresh_dir, materialize
+from farelab.sources.tables import ALIAS_EVENTS, EXPERIMENTS, METRICS, MODELS, RUNS, VERSIONS, read_table, read_written
 from farelab.tracking import runs as TR
 from farelab.tracking.logging import utc_now
 from farelab.plans.tracking import FARE_EXPERIMENT_PREFIX
@@ -37,6 +37,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _with_written(spark: SparkSession, tables_dir: str, store: str, name: str) -> DataFrame:
+    """A registry table together with what earlier jobs appended to ``store``."""
+    given = _t(spark, tables_dir, name)
+    return given.unionByName(read_written(spark, f"{store}/{name}", given.schema))
+
+
 def current_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each model's aliases point now, from the alias event log."""
     return RA.current_aliases(_t(spark, tables_dir, ALIAS_EVENTS), _t(spark, tables_dir, VERSIONS))
@@ -52,23 +58,32 @@ def version_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RA.version_metrics(_t(spark, tables_dir, VERSIONS), _t(spark, tables_dir, METRICS))
 
 
-def _decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RA.promote_challengers(
-        _t(spark, tables_dir, ALIAS_EVENTS), _t(spark, tables_dir, VERSIONS), _t(spark, tables_dir, METRICS)
-    )
+def promote_challengers(
+    spark: SparkSession, tables_dir: str, store: str | None = None, bootstrap: bool = False
+) -> DataFrame:
+    """Decide Champion against Challenger for every model; append both swap events of each promotion in one write.
 
-
-def promote_challengers(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Decide Champion against Challenger for every model; append both swap events of each promotion in one write."""
+    ``bootstrap`` makes the Challenger of a model without a Champion its first one.
+    """
     store = store or fresh_dir(spark, "registry_store")
-    path = f"{store}/decisions"
-    _decisions(spark, tables_dir).write.mode("overwrite").parquet(path)
-    decisions = spark.read.parquet(path)
-    events = RA.swap_events(decisions, utc_now(), RA.next_event_id(_t(spark, tables_dir, ALIAS_EVENTS)))
-    events.write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
+    events = _with_written(spark, tables_dir, store, ALIAS_EVENTS)
+    versions = _with_written(spark, tables_dir, store, VERSIONS)
+    decisions = materialize(RA.promote_challengers(events, versions, _t(spark, tables_dir, METRICS), bootstrap))
+    swaps = RA.swap_events(decisions, utc_now(), RA.next_event_id(events))
+    swaps.write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
     return decisions
 
 
+def set_alias(spark: SparkSession, tables_dir: str, store: str, name: str, alias: str, version: int | None) -> None:
+    """Point an alias of a model at one of its versions, or remove the alias where ``version`` is None."""
+    versions = _with_written(spark, tables_dir, store, VERSIONS)
+    if version is not None and versions.where((F.col("name") == name) & (F.col("version") == version)).isEmpty():
+        raise ValueError(f"{name} has no version {version}")
+    event_id = RA.next_event_id(_with_written(spark, tables_dir, store, ALIAS_EVENTS))
+    event = spark.createDataFrame([(event_id, name, alias, version, utc_now())], EVENT_SCHEMA)
+    event.write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
+
+
 def registry_integrity_check(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Registry rows that point at something missing; also written to a quarantine table."""
     store = store or fresh_dir(spark, "registry_integrity")
@@ -115,16 +130,13 @@ def register_latest_run(spark: SparkSession, tables_dir: str, store: str | None
     _, run_id = _latest_run(spark, tables_dir)
     if run_id is None:
         return spark.createDataFrame([], schema)
-    version = _next_version(_t(spark, tables_dir, VERSIONS), FARE_MODEL)
+    version = _next_version(_with_written(spark, tables_dir, store, VERSIONS), FARE_MODEL)
     now = utc_now()
     source = f"runs:/{run_id}/model"
     spark.createDataFrame([(FARE_MODEL, version, run_id, source, "READY", None, now)], VERSION_SCHEMA).write.mode(
         "append"
     ).parquet(f"{store}/{VERSIONS}")
-    eid = RA.next_event_id(_t(spark, tables_dir, ALIAS_EVENTS))
-    spark.createDataFrame([(eid, FARE_MODEL, RA.CHALLENGER, version, now)], EVENT_SCHEMA).write.mode("append").parquet(
-        f"{store}/{ALIAS_EVENTS}"
-    )
+    set_alias(spark, tables_dir, store, FARE_MODEL, RA.CHALLENGER, version)
     return spark.createDataFrame([(FARE_MODEL, version, run_id, source, "READY")], schema)
 
 
@@ -169,8 +181,8 @@ def champion_challenger_cycle(spark: SparkSession, tables_dir: str, store: str |
     eid, run_id = _latest_run(spark, tables_dir)
     if run_id is None:
         return spark.createDataFrame([], schema)
-    versions = _t(spark, tables_dir, VERSIONS)
-    events = _t(spark, tables_dir, ALIAS_EVENTS)
+    versions = _with_written(spark, tables_dir, store, VERSIONS)
+    events = _with_written(spark, tables_dir, store, ALIAS_EVENTS)
     metrics = _t(spark, tables_dir, METRICS)
     version = _next_version(versions, FARE_MODEL)
     champ = (

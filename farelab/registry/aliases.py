@@ -61,15 +61,15 @@ def version_metrics(versions: DataFrame, metrics: DataFrame, metric: str = SELEC
     )
 
 
-def decide(champion: str, challenger: str, champion_r2: str, challenger_r2: str) -> F.Column:
+def decide(champion: str, challenger: str, champion_r2: str, challenger_r2: str, bootstrap: bool = False) -> F.Column:
     """The promotion rule: no_champion, missing_metric, keep (champion strictly better) or promote.
 
     Spark orders NaN above every number, so NaN is tested before comparing:
-    ties and NaN promote.
+    ties and NaN promote. ``bootstrap`` promotes where there is no Champion yet.
     """
     c, d = F.col(champion_r2), F.col(challenger_r2)
     return (
-        F.when(F.col(champion).isNull(), F.lit("no_champion"))
+        F.when(F.col(champion).isNull(), F.lit("promote" if bootstrap else "no_champion"))
         .when(c.isNull() | d.isNull(), F.lit("missing_metric"))
         .when(~F.isnan(c) & ~F.isnan(d) & (c > d), F.lit("keep"))
         .otherwise(F.lit("promote"))
@@ -80,8 +80,11 @@ def _r2_of_versions(versions: DataFrame, metrics: DataFrame) -> DataFrame:
     return version_metrics(versions.dropDuplicates(["name", "version"]), metrics).select("name", "version", "r2_train")
 
 
-def promote_challengers(events: DataFrame, versions: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per model with a current Challenger: the decision and the aliases that result."""
+def promote_challengers(events: DataFrame, versions: DataFrame, metrics: DataFrame, bootstrap: bool = False) -> DataFrame:
+    """Per model with a current Challenger: the decision and the aliases that result.
+
+    ``bootstrap`` makes the Challenger of a model without a Champion its first one.
+    """
     cur = current_aliases(events, versions)
     r2 = _r2_of_versions(versions, metrics)
     chal = cur.where(F.col("alias") == CHALLENGER).select("name", F.col("version").alias("challenger"))
@@ -90,7 +93,7 @@ def promote_challengers(events: DataFrame, versions: DataFrame, metrics: DataFra
         chal.join(champ, "name", "left")
         .join(r2.select("name", F.col("version").alias("champion"), F.col("r2_train").alias("champion_r2")), ["name", "champion"], "left")
         .join(r2.select("name", F.col("version").alias("challenger"), F.col("r2_train").alias("challenger_r2")), ["name", "challenger"], "left")
-        .withColumn("decision", decide("champion", "challenger", "champion_r2", "challenger_r2"))
+        .withColumn("decision", decide("champion", "challenger", "champion_r2", "challenger_r2", bootstrap))
     )
     d = F.col("decision")
     return out.select(

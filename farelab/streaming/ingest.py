@@ -4,25 +4,19 @@ Trip files arriving in a folder are read as a file stream under the fixed
 trip schema. Each record gets its first failed rule; ``dropDuplicates`` on
 ``trip_id`` keeps the set of seen trip ids in the query's checkpointed state
 store, so a trip delivered again -- in the same micro-batch or any later one,
-before or after a restart -- is never appended twice. Each micro-batch is
-written by ``foreachBatch`` into its own ``batch=<id>`` folder with overwrite
-semantics: a batch replayed after a failure rewrites exactly its own output,
-which together with the checkpointed offsets and state gives exactly-once
-tables.
+before or after a restart -- is never appended twice. Both tables are written
+by Spark's Parquet file sink, which logs the files of each committed
+micro-batch. A batch replayed after a failure adds nothing, neither for batch
+readers nor for streams that read the tables further on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farelab.operators.quality import with_reason
-from farelab.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA
-
-BATCH_COLUMN = "batch"
-
+from farelab.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, read_written
 
 def trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip Parquet files under ``source_dir`` as a stream with the fixed trip schema."""
@@ -32,31 +26,6 @@ def trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-def batch_table_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-
-
-def read_batch_table(spark: SparkSession, path: str, schema: T.StructType, keep_batch: bool = False) -> DataFrame:
-    """A table written one ``batch=<id>`` folder per micro-batch (the batch column dropped unless asked).
-
-    An absent folder (nothing arrived yet) reads as an empty table.
-    """
-    full = batch_table_schema(schema)
-    try:
-        df = spark.read.schema(full).parquet(path)
-        df.limit(0).collect()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            df = spark.createDataFrame([], full)
-        else:
-            raise
-    return df if keep_batch else df.select(*[f.name for f in schema.fields])
-
-
-def _write_batch(path: str, df: DataFrame, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
-
-
 def start_trip_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -85,8 +54,7 @@ def start_trip_quarantine(
 
 
 def _start(rows: DataFrame, path: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(path, batch, batch_id))
-    writer = writer.option("checkpointLocation", checkpoint_dir)
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -107,4 +75,4 @@ def run_trip_ingest(spark: SparkSession, source_dir: str, out_dir: str, max_file
         query.awaitTermination()
         if query.exception():
             raise query.exception()
-    return read_batch_table(spark, f"{out_dir}/clean", TRIP_SCHEMA)
+    return read_written(spark, f"{out_dir}/clean", TRIP_SCHEMA)

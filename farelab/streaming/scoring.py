@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from farelab.functions.geo import trip_distance_km
 from farelab.models.store import load_linear_model
 from farelab.sources.tables import TRIP_SCHEMA
-from farelab.streaming.ingest import batch_table_schema
 
 SCORES_SCHEMA = "trip_id bigint, prediction double, scored_version string"
 
@@ -24,7 +23,7 @@ SCORES_SCHEMA = "trip_id bigint, prediction double, scored_version string"
 def start_scoring(spark: SparkSession, clean_dir: str, model_uri: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Score every clean trip arriving under ``clean_dir`` and append to ``out_dir``."""
     model = load_linear_model(spark, model_uri)
-    clean = spark.readStream.schema(batch_table_schema(TRIP_SCHEMA)).parquet(clean_dir)
+    clean = spark.readStream.schema(TRIP_SCHEMA).parquet(clean_dir)
     features = clean.select("trip_id", trip_distance_km().alias("distance_km"))
     scored = model.score(features).select("trip_id", "prediction", F.lit(model.version).alias("scored_version"))
     return (

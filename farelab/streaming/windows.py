@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farelab.sources.tables import TRIP_SCHEMA
-from farelab.streaming.ingest import BATCH_COLUMN, batch_table_schema, read_batch_table
+from farelab.sources.tables import TRIP_SCHEMA, read_written
 
-WINDOW_SCHEMA = T.StructType(
+BATCH_COLUMN = "batch"
+UPDATE_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("trips", T.LongType()),
         T.StructField("fare_sum", T.DoubleType()),
+        T.StructField(BATCH_COLUMN, T.LongType()),
     ]
 )
 
 
 def start_hourly_fares(spark: SparkSession, clean_dir: str, updates_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Start the windowed aggregation over the clean table (drains available files, then stops)."""
-    clean = spark.readStream.schema(batch_table_schema(TRIP_SCHEMA)).parquet(clean_dir)
+    clean = spark.readStream.schema(TRIP_SCHEMA).parquet(clean_dir)
     windows = clean.groupBy(F.window("pickup_datetime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum")
     )
@@ -51,7 +52,7 @@ def start_hourly_fares(spark: SparkSession, clean_dir: str, updates_dir: str, ch
 
 def current_windows(spark: SparkSession, updates_dir: str) -> DataFrame:
     """Current value of every window: its row from the latest batch that updated it."""
-    updates = read_batch_table(spark, updates_dir, WINDOW_SCHEMA, keep_batch=True)
+    updates = read_written(spark, updates_dir, UPDATE_SCHEMA)
     latest = updates.groupBy("window_start").agg(F.max_by(F.struct("trips", "fare_sum"), BATCH_COLUMN).alias("v"))
     return latest.select(
         "window_start",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelab.operators import features as FT
-from farelab.operators.merge import merge_by_key, read_current
+from farelab.operators.merge import upsert_partitions
 from farelab.operators.metrics import regression_metrics
 from farelab.operators.profile import equal_width_bins
 from farelab.operators.quality import delivery_groups, validation_flags
@@ -158,28 +158,14 @@ def test_text_keys_do_not_force_a_sort(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_merge_by_key_keeps_one_row_per_key(spark):
-    table = fresh_dir(spark, "test_merge")
-    schema = "k long, v string"
-    merge_by_key(spark, table, spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], schema), "k")
-    merge_by_key(spark, table, spark.createDataFrame([(2, "c"), (3, "d")], schema), "k")
-    got = sorted(tuple(r) for r in read_current(spark, table).collect())
-    assert got == [(1, "a"), (2, "c"), (3, "d")]
-
-
-def test_merge_on_read_matches_copy_on_write(spark):
-    from farelab.operators.merge import append_batch, compact, read_latest
-
-    schema = "k long, v string"
-    batches = [[(1, "a"), (2, "b"), (2, "b")], [(2, "c"), (3, "d")], [(1, "e"), (4, "f")]]
-    cow, mor = fresh_dir(spark, "test_cow"), fresh_dir(spark, "test_mor")
+def test_upsert_rewrites_only_the_partitions_of_the_batch(spark):
+    table = fresh_dir(spark, "test_upsert")
+    schema = "k long, v string, day string"
+    files = {}
+    batches = [[(1, "a", "mon"), (2, "b", "tue"), (2, "b", "tue"), (5, "x", "tue")], [(2, "c", "tue"), (3, "d", "tue")]]
     for i, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, schema)
-        merge_by_key(spark, cow, df, "k")
-        append_batch(spark, mor, df, "k")
-        if i == 1:
-            compact(spark, mor, "k")
-        expected = sorted(tuple(r) for r in read_current(spark, cow).collect())
-        got = sorted(tuple(r) for r in read_latest(spark, mor, "k").select("k", "v").collect())
-        assert got == expected
-    assert expected == [(1, "e"), (2, "c"), (3, "d"), (4, "f")]
+        upsert_partitions(spark.createDataFrame(rows, schema), table, "k", "day")
+        read = spark.read.parquet(table)
+        files[i] = {r[0] for r in read.where("day = 'mon'").select(F.input_file_name()).collect()}
+    assert sorted((r.k, r.v, r.day) for r in read.collect()) == [(1, "a", "mon"), (2, "c", "tue"), (3, "d", "tue"), (5, "x", "tue")]
+    assert files[0] == files[1]

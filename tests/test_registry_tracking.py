@@ -7,7 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from farelab.plans import registry as PR
 from farelab.registry import aliases as RA
+from farelab.session import fresh_dir
 from farelab.tracking import runs as TR
 
 T0 = dt.datetime(2024, 1, 1)
@@ -104,3 +108,21 @@ def test_best_runs_by_metric(spark):
     )
     got = {r.experiment_id: (r.run_id, r.runs) for r in TR.best_runs(runs, metrics, "R2 test").collect()}
     assert got == {1: ("b", 2), 2: ("d", 1)}
+
+
+def test_bootstrap_appoints_the_first_champion(spark):
+    r = RA.promote_challengers(*_registry(spark, 0.9, 0.8, with_champion=False), bootstrap=True).first()
+    assert (r.decision, r.champion_after, r.challenger_after) == ("promote", 2, None)
+
+
+def test_registering_builds_on_earlier_writes(spark, small_tables):
+    store = fresh_dir(spark, "test_registry")
+    first, second = (PR.register_latest_run(spark, small_tables, store).first().version for _ in range(2))
+    assert second == first + 1
+    PR.set_alias(spark, small_tables, store, PR.FARE_MODEL, "Staging", first)
+    PR.set_alias(spark, small_tables, store, PR.FARE_MODEL, "Staging", None)
+    events = spark.read.parquet(f"{store}/registry_alias_events").orderBy("event_id").collect()
+    assert [(e.alias, e.version) for e in events] == [("Challenger", first), ("Challenger", second), ("Staging", first), ("Staging", None)]
+    assert len({e.event_id for e in events}) == 4
+    with pytest.raises(ValueError):
+        PR.set_alias(spark, small_tables, store, PR.FARE_MODEL, "Staging", second + 1)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from farelab.operators.quality import with_reason
 from farelab.session import fresh_dir
 from farelab.sources.tables import TRIP_COLUMNS
 from farelab.sources.trip_files import ingest_trip_files
@@ -68,3 +69,24 @@ def test_stream_ingest_survives_restart_without_duplicates(spark, small_tables):
     got_hours = {r.window_start: (r.trips, r.fare_sum) for r in hourly.collect()}
     assert set(got_hours) == set(batch_hours)
     assert all(got_hours[h][0] == batch_hours[h][0] and abs(got_hours[h][1] - batch_hours[h][1]) < 1e-6 for h in batch_hours)
+
+
+def test_replayed_batch_adds_nothing(spark, odd_tables):
+    trips = spark.read.parquet(f"{odd_tables}/fare_trips.parquet").select(*TRIP_COLUMNS)
+    work = fresh_dir(spark, "test_replay")
+    trips.write.parquet(f"{work}/source")
+
+    def totals():
+        clean = run_trip_ingest(spark, f"{work}/source", work, max_files_per_trigger=None).count()
+        hourly = run_hourly_fares(spark, f"{work}/clean", work).agg(F.sum("trips")).first()[0]
+        return clean, hourly, spark.read.parquet(f"{work}/quarantine").count()
+
+    before = totals()
+    # Without its commit record, the next start takes the batch for unfinished and runs it again.
+    for query in ("ingest", "quarantine"):
+        commits = f"{work}/checkpoints/{query}/commits".removeprefix("file:")
+        for name in ("0", ".0.crc"):
+            os.remove(os.path.join(commits, name))
+    assert totals() == before
+    assert before[0] == before[1]
+    assert before[2] == with_reason(trips).where("reason is not null").count()
