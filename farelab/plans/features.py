@@ -1,7 +1,8 @@
 """Feature jobs: train vocabulary, codes, packed arrays, normalisation and embeddings.
 
-The vocabulary is always fitted on the train split of clean trips, so test
-rows and invalid records are coded with it but never change it.
+The vocabulary is fitted on the train split of clean trips, so test rows and
+invalid records are coded with it but never change it. Only a model trained on
+all trips has one fitted on all of them.
 """
 
 from __future__ import annotations
@@ -47,10 +48,10 @@ def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("trip_id", "hour_code", "am_or_pm_code", "day_of_week_code")
 
 
-def features_and_vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Feature rows of clean trips and the train vocabulary that coded them."""
+def features_and_vocabulary(spark: SparkSession, tables_dir: str, all_rows: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Feature rows of clean trips and the vocabulary that coded them, fitted on train rows or on all."""
     trips = trip_frame(spark, tables_dir)
-    vocab = train_vocabulary(trips)
+    vocab = materialize(FT.fit_vocabulary(trips)) if all_rows else train_vocabulary(trips)
     return FT.feature_rows(trips, vocab), vocab
 
 
