@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from farelab.functions.timeparts import with_time_parts
 from farelab.operators.approx import approx_distinct, approx_quantiles
+from farelab.operators.quality import clean_trips
 from farelab.plans.common import load_clean_trips
+from farelab.sources.tables import read_trips
 
 
 def approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,5 +20,5 @@ def approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct medallions with pickups on each UTC day over clean trips."""
-    trips = load_clean_trips(spark, tables_dir).withColumn("day", F.to_date("pickup_datetime"))
+    trips = clean_trips(read_trips(spark, tables_dir)).withColumn("day", F.to_date("pickup_datetime"))
     return approx_distinct(trips, ["day"], "medallion", "taxis")

@@ -15,8 +15,8 @@ FARE_EXPERIMENT_PREFIX = "/Users/ml-owner@example.test/Taxi_Fare_Prediction"
 
 
 def load_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid trip records, one per trip_id."""
-    return clean_trips(read_trips(spark, tables_dir))
+    """Valid trip records, one per trip_id, without the taxi's medallion, which fare jobs need not shuffle."""
+    return clean_trips(read_trips(spark, tables_dir).drop("medallion"))
 
 
 def split_clean_trips(
