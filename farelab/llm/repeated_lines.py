@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelab.session import materialize
+from farelab.session import write_table
 from farelab.sources.tables import read_table
 
 LEAST_WORDS = 8
@@ -30,18 +30,31 @@ def _words() -> Column:
     return F.array_remove(parts, "")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(at, words, key)`` per line with a word: its document and number, its words as hashes, and their hash."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    words = F.transform(_words(), lambda w: F.shiftright(F.xxhash64(w), 24))
-    hashed = lines.select(F.struct("doc_id", "line").alias("at"), words.alias("words")).where(F.size("words") > 0)
-    return hashed.withColumn("key", F.xxhash64("words"))
+def _with_words(lines: DataFrame) -> DataFrame:
+    """``(at, words, key)`` of lines with a word: their document and number, their words, and the words' hash."""
+    split = lines.select(F.struct("doc_id", "line").alias("at"), _words().alias("words")).where(F.size("words") > 0)
+    return split.withColumn("key", F.xxhash64("words"))
 
 
-def _halves() -> Column:
-    """Keys of the line's first and last half, also for partners with one word less."""
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``(doc_id, line, content)`` of the lines at the given places; only documents that have one are split."""
+    wanted = places.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("wanted"))
+
+    def pick(lines: Column) -> Column:
+        return F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get(lines, i).alias("content")))
+
+    picked = F.element_at(F.transform(F.array(F.split("text", "\n", -1)), pick), 1)
+    return docs.join(wanted, "doc_id").select("doc_id", F.inline(picked)).where("content is not null")
+
+
+def _halves(least_words: int) -> Column:
+    """Keys of the line's first and last half, also for partners with one word less.
+
+    Halves are an even number of words, so three of four lines have the same length of half as those partners.
+    """
     n = F.size("words")
-    lengths = F.array_distinct(F.array(F.floor(n / 2), F.floor((n - 1) / 2)).cast("array<int>"))
+    shorter = F.greatest(n - 1, F.lit(least_words))
+    lengths = F.array_distinct(F.array(*(2 * F.floor(size / 4) for size in (n, shorter))).cast("array<int>"))
 
     def both(h: Column) -> Column:
         front, back = F.slice("words", F.lit(1), h), F.slice("words", n - h + 1, h)
@@ -94,11 +107,10 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     ``doc_id`` and ``text`` are read.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    lines = _lines(docs)
+    every = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
     long = F.size("words") >= least_words
-    placed = materialize(lines.select("at", "key", F.when(long, _halves()).alias("halves")))
-    first = placed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    first = materialize(first)
+    placed = write_table(_with_words(every).select("at", "key", F.when(long, _halves(least_words)).alias("halves")), "lines")
+    first = write_table(placed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")), "first-lines")
     equal = (
         placed.select("at", "key")
         .join(first.where("n > 1"), "key")
@@ -109,7 +121,11 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     halves = placed.where("halves is not null").select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     similar = halves.join(shared.select("half"), "half").select("key").distinct()
-    candidates = materialize(lines.join(first.join(similar, "key").select(F.col("first").alias("at")), "at").dropDuplicates(["key"]))
+    tested = first.join(similar, "key").select(F.col("first").alias("at"))
+    # From here on words are compared as hashes.
+    hashed = F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 24))
+    similar_lines = _with_words(_lines_at(docs, tested)).where(long).withColumn("words", hashed)
+    candidates = write_table(similar_lines.dropDuplicates(["key"]), "similar-lines")
     variants = candidates.select("key", "at", F.explode(_variants()).alias("variant"))
     earliest = variants.groupBy("variant").agg(
         F.min(F.struct("at", "key")).alias("lead"), F.count("*").alias("n")
