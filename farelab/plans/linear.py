@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from farelab.functions.numeric import hash32
 from farelab.models import linear as L
+from farelab.models.least_squares import fit_least_squares
 from farelab.models.store import load_linear_model, save_linear_model as store_linear_model
 from farelab.operators.metrics import metric_columns, regression_metrics
+from farelab.operators.features import NUMERIC
 from farelab.operators.profile import head_rows
 from farelab.plans.common import FARE_EXPERIMENT_PREFIX, distance_fare_frame, split_clean_trips
-from farelab.plans.features import pack_features, train_vocabulary, trip_frame
+from farelab.plans.features import features_and_vocabulary, pack_features, train_vocabulary, trip_frame
 from farelab.session import fresh_dir
 from farelab.sources.tables import EXPERIMENTS, read_table
 from farelab.tracking.logging import create_experiment, log_runs
@@ -108,6 +110,16 @@ def distance_fare_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout(frame, model).select("split", "n", "rmse", "r2")
 
 
+def linear_all_features_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE and R-squared per split of the best linear model on all numerics, hours and weekdays of train trips."""
+    trips = features_and_vocabulary(spark, tables_dir)[0].select("split", "codes", "numerics", "label")
+    hour, weekday = F.col("codes")[0], F.col("codes")[2]
+    numerics = [F.col("numerics")[i] for i in range(len(NUMERIC))]
+    prediction = fit_least_squares(trips.where("split = 'train'"), numerics, [hour, weekday], F.col("label"))
+    scored = trips.select("split", "label", prediction.alias("prediction"))
+    return regression_metrics(scored, "label", "prediction", ["split"]).select("split", "n", "rmse", "r2")
+
+
 def fare_line_monthly_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of the fitted distance-fare line per calendar month of pickup (UTC).
 
@@ -153,6 +165,24 @@ def sweep_rates(frame: DataFrame, rates: list[float]) -> list[dict]:
     return out
 
 
+def log_sweep(spark: SparkSession, tables_dir: str, store: str, results: list[dict]) -> tuple[int, list[str]]:
+    """Log every fit of a sweep as a run under the newest matching experiment; its id and the run ids."""
+    runs = []
+    for r in results:
+        metrics = {}
+        if not r["diverged"]:
+            metrics = {
+                "RMSE train": r.get("train_rmse"),
+                "R2 train": r.get("train_r2"),
+                "RMSE test": r.get("test_rmse"),
+                "R2 test": r.get("test_r2"),
+            }
+        runs.append({"params": {"n_epochs": str(L.DEFAULT_EPOCHS), "lr": repr(r["lr"])}, "metrics": metrics})
+    found = latest_experiment(read_table(spark, tables_dir, EXPERIMENTS), FARE_EXPERIMENT_PREFIX).first()
+    experiment = found["experiment_id"] if found else create_experiment(spark, store, FARE_EXPERIMENT_PREFIX)
+    return experiment, log_runs(spark, store, runs, experiment_id=experiment, run_name_prefix="lr-sweep")
+
+
 def linear_rate_sweep(spark: SparkSession, tables_dir: str, tracking_dir: str | None = None) -> DataFrame:
     """Fit the line at rates 0.0001, 0.0005, 0.001 and 0.002, log each as a run, report hold-out metrics."""
     frame = distance_fare_frame(spark, tables_dir)
@@ -172,21 +202,7 @@ def linear_rate_sweep(spark: SparkSession, tables_dir: str, tracking_dir: str |
         "lr double, weight double, bias double, train_rmse double, test_rmse double, test_r2 double, "
         "diverged boolean, best boolean"
     )
-    runs = []
-    for r in results:
-        metrics = {}
-        if not r["diverged"]:
-            metrics = {
-                "RMSE train": r.get("train_rmse"),
-                "R2 train": r.get("train_r2"),
-                "RMSE test": r.get("test_rmse"),
-                "R2 test": r.get("test_r2"),
-            }
-        runs.append({"params": {"n_epochs": str(L.DEFAULT_EPOCHS), "lr": repr(r["lr"])}, "metrics": metrics})
-    store = tracking_dir or fresh_dir(spark, "linear_rate_sweep")
-    found = latest_experiment(read_table(spark, tables_dir, EXPERIMENTS), FARE_EXPERIMENT_PREFIX).first()
-    experiment = found["experiment_id"] if found else create_experiment(spark, store, FARE_EXPERIMENT_PREFIX)
-    log_runs(spark, store, runs, experiment_id=experiment, run_name_prefix="lr-sweep")
+    log_sweep(spark, tables_dir, tracking_dir or fresh_dir(spark, "linear_rate_sweep"), results)
     return spark.createDataFrame(rows, schema)
 
 

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelab.functions.numeric import shortest_repr
+from farelab.models.linear import DivergedError
+from farelab.models.store import save_linear_model
+from farelab.plans.common import distance_fare_frame
+from farelab.plans.linear import SWEEP_RATES, log_sweep, sweep_rates
 from farelab.registry import aliases as RA
 from farelab.session import fresh_dir, materialize
 from farelab.sources.tables import ALIAS_EVENTS, EXPERIMENTS, METRICS, MODELS, RUNS, VERSIONS, read_table, read_written
@@ -74,6 +78,28 @@ def promote_challengers(
     return decisions
 
 
+def reselect_champions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Point every model's Champion at its best version by train R-squared; append an event per changed model."""
+    store = store or fresh_dir(spark, "registry_store")
+    events = _with_written(spark, tables_dir, store, ALIAS_EVENTS)
+    versions = _with_written(spark, tables_dir, store, VERSIONS)
+    metrics = _with_written(spark, tables_dir, store, METRICS)
+    chosen = materialize(RA.reselect_champions(events, versions, metrics))
+    changes = chosen.where("changed").select("name", F.lit(RA.CHAMPION).alias("alias"), F.col("champion_after").alias("version"))
+    RA.alias_events(changes, utc_now(), RA.next_event_id(events)).write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
+    return chosen
+
+
+def repair_aliases(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Set aliases of missing versions back to the last existing one they held, or remove them; append an event for each."""
+    store = store or fresh_dir(spark, "registry_store")
+    events = _with_written(spark, tables_dir, store, ALIAS_EVENTS)
+    repaired = materialize(RA.repair_aliases(events, _with_written(spark, tables_dir, store, VERSIONS)))
+    changes = repaired.where("action <> 'keep'").select("name", "alias", F.col("version_after").alias("version"))
+    RA.alias_events(changes, utc_now(), RA.next_event_id(events)).write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
+    return repaired
+
+
 def set_alias(spark: SparkSession, tables_dir: str, store: str, name: str, alias: str, version: int | None) -> None:
     """Point an alias of a model at one of its versions, or remove the alias where ``version`` is None."""
     versions = _with_written(spark, tables_dir, store, VERSIONS)
@@ -232,3 +258,56 @@ def champion_challenger_cycle(spark: SparkSession, tables_dir: str, store: str |
     return spark.createDataFrame(
         [(eid, run_id, version, champion, decision, champion_after, challenger_after)], schema
     )
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Fit the fare line at several rates, log the fits, register the best one and let it challenge the Champion.
+
+    The best fit has the greatest test R-squared, ties to the lower rate. It becomes the
+    fare model's next version and its Challenger, and takes over as Champion if the
+    present one is not strictly better on train or there is none. Returns one row with the
+    decision. Where every rate diverges, nothing is written and DivergedError is raised.
+    """
+    store = store or fresh_dir(spark, "registry_store")
+    fits = [r for r in sweep_rates(distance_fare_frame(spark, tables_dir), SWEEP_RATES) if not r["diverged"]]
+    if not fits:
+        raise DivergedError("no learning rate gives a finite loss")
+    versions, events, metrics = (_with_written(spark, tables_dir, store, t) for t in (VERSIONS, ALIAS_EVENTS, METRICS))
+    of_model = F.col("name") == FARE_MODEL
+    aliases = RA.current_aliases(events, versions).where(of_model & (F.col("alias") == RA.CHAMPION)).select("version")
+    r2 = RA.version_metrics(versions.where(of_model), metrics)
+    champion = aliases.join(r2, "version", "left").select("version", "r2_train").first()
+    before, champion_r2 = champion or (None, None)
+    version, next_id = _next_version(versions, FARE_MODEL), RA.next_event_id(events)
+
+    experiment, run_ids = log_sweep(spark, tables_dir, store, fits)
+    scored = [(r["test_r2"] if r["test_r2"] is not None else float("-inf"), -r["lr"], i) for i, r in enumerate(fits)]
+    best = max(scored)[-1]
+    fit, run_id = fits[best], run_ids[best]
+    save_linear_model(spark, fit["model"], f"{store}/artifacts/{experiment}/{run_id}/artifacts/model")
+    case = spark.createDataFrame(
+        [(before, version, champion_r2, fit["train_r2"])], "champion int, challenger int, champion_r2 double, challenger_r2 double"
+    )
+    decision, description = case.select(
+        RA.decide("champion", "challenger", "champion_r2", "challenger_r2"),
+        F.concat(F.lit(VERSION_DESCRIPTION_PREFIX), shortest_repr("challenger_r2")),
+    ).first()
+
+    now = utc_now()
+    row = (FARE_MODEL, version, run_id, f"runs:/{run_id}/model", "READY", description, now)
+    spark.createDataFrame([row], VERSION_SCHEMA).write.mode("append").parquet(f"{store}/{VERSIONS}")
+    new_events = [(next_id, FARE_MODEL, RA.CHALLENGER, version, now)]
+    later = now + dt.timedelta(milliseconds=1)
+    champion_after, challenger_after = before, version
+    if decision in ("promote", "no_champion"):
+        champion_after = version
+        new_events.append((next_id + 1, FARE_MODEL, RA.CHAMPION, version, later))
+    if decision == "promote":
+        challenger_after = before
+        new_events.append((next_id + 2, FARE_MODEL, RA.CHALLENGER, before, later))
+    spark.createDataFrame(new_events, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
+    return spark.createDataFrame(
+        [(fit["lr"], fit["train_r2"], version, before, champion_r2, decision, champion_after, challenger_after)],
+        "lr double, r2_train double, version int, champion_before int, champion_r2 double, decision string, "
+        "champion_after int, challenger_after int",
+    )

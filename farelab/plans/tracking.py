@@ -61,6 +61,11 @@ def typed_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.typed_params(read_table(spark, tables_dir, PARAMS))
 
 
+def compare_training_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which epochs and learning rates gave the best finished runs of each experiment."""
+    return TR.compare_training_settings(*[read_table(spark, tables_dir, n) for n in (RUNS, PARAMS, METRICS)])
+
+
 def experiment_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per experiment, runs by status and first and last start times."""
     return TR.experiment_run_summary(read_table(spark, tables_dir, EXPERIMENTS), read_table(spark, tables_dir, RUNS))

@@ -108,6 +108,56 @@ def promote_challengers(events: DataFrame, versions: DataFrame, metrics: DataFra
     )
 
 
+def reselect_champions(events: DataFrame, versions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per model, its Champion and the version with the greatest train R-squared, which should be it.
+
+    Ties go to the highest version. A model whose versions all lack the metric keeps its Champion.
+    """
+    r2 = _r2_of_versions(versions, metrics)
+    known = r2.where(F.col("r2_train").isNotNull() & ~F.isnan("r2_train"))
+    best = known.groupBy("name").agg(F.max(F.struct("r2_train", "version")).alias("best"))
+    champions = current_aliases(events, versions).where(F.col("alias") == CHAMPION)
+    before = champions.select("name", F.col("version").alias("champion_before"))
+    after = (
+        versions.select("name").distinct()
+        .join(before, "name", "left")
+        .join(best, "name", "left")
+        .select("name", "champion_before", F.coalesce("best.version", "champion_before").alias("champion_after"))
+    )
+    return after.join(r2.withColumnRenamed("version", "champion_after"), ["name", "champion_after"], "left").select(
+        "name",
+        "champion_before",
+        "champion_after",
+        "r2_train",
+        (~F.col("champion_before").eqNullSafe(F.col("champion_after"))).alias("changed"),
+    )
+
+
+def repair_aliases(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per current alias, the version it should point to: its own, the last one it held that exists, or none."""
+    held = events.join(versions.select("name", "version").distinct(), ["name", "version"])
+    last = held.groupBy("name", "alias").agg(F.max(F.struct("set_at", "event_id", "version")).alias("last"))
+    action = F.when(F.col("exists"), "keep").when(F.col("last").isNotNull(), "restore").otherwise("remove")
+    return current_aliases(events, versions).join(last, ["name", "alias"], "left").select(
+        "name",
+        "alias",
+        F.col("version").alias("version_before"),
+        F.when(F.col("exists"), F.col("version")).otherwise(F.col("last.version")).alias("version_after"),
+        action.alias("action"),
+    )
+
+
+def alias_events(changes: DataFrame, set_at, first_event_id: int) -> DataFrame:
+    """One alias event per ``(name, alias, version)`` row; a null version removes the alias."""
+    return changes.select(
+        (F.lit(first_event_id) + F.monotonically_increasing_id()).alias("event_id"),
+        "name",
+        "alias",
+        "version",
+        F.lit(set_at).cast("timestamp_ntz").alias("set_at"),
+    )
+
+
 def next_event_id(events: DataFrame) -> int:
     """One above the largest event id in the log (1 for an empty log)."""
     top = events.agg(F.max("event_id")).first()[0]

@@ -137,17 +137,38 @@ def run_maps(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFram
     )
 
 
+def _finished_with_score(runs: DataFrame, metrics: DataFrame, metric: str) -> DataFrame:
+    """Finished runs that have a current ``metric`` other than NaN, as ``score``."""
+    cur = current_metrics(metrics, [metric]).where(~F.isnan("value")).select("run_id", F.col("value").alias("score"))
+    return runs.where(F.col("status") == "FINISHED").select("experiment_id", "run_id", "start_time").join(cur, "run_id")
+
+
+def compare_training_settings(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per experiment, epochs and learning rate, how its finished runs did on test R-squared and which was best.
+
+    Settings are compared as numbers; a missing or unreadable one is a setting of its own.
+    Ties go to the later start, then the smaller run_id.
+    """
+    values = [F.max(F.when(F.col("key") == k, F.col("value_num"))).alias(k) for k in RUN_PARAMS]
+    settings = typed_params(params).groupBy("run_id").agg(*values)
+    scored = _finished_with_score(runs, metrics, "R2 test").join(settings, "run_id", "left")
+    best = F.min(F.struct((-F.col("score")).alias("k"), (-ntz_micros("start_time")).alias("t"), "run_id"))
+    return scored.groupBy("experiment_id", "n_epochs", "lr").agg(
+        F.count("*").alias("runs"),
+        F.avg("score").alias("mean_r2_test"),
+        F.max("score").alias("best_r2_test"),
+        best["run_id"].alias("best_run_id"),
+    )
+
+
 def run_leaderboard(runs: DataFrame, metrics: DataFrame, metric: str = "R2 test") -> DataFrame:
     """Finished runs ranked within their experiment by the current ``metric``, best first.
 
     Ties go to the later start, then the smaller run_id. Ranked with the
     skew-safe per-group row number, since one experiment may hold most runs.
     """
-    cur = current_metrics(metrics, [metric]).where(~F.isnan("value")).select("run_id", F.col("value").alias("score"))
-    finished = runs.where(F.col("status") == "FINISHED").select("experiment_id", "run_id", "start_time")
-    scored = finished.join(cur, "run_id")
     ranked = row_number_within(
-        scored, ["experiment_id"], [F.col("score").desc(), F.col("start_time").desc(), F.col("run_id").asc()]
+        _finished_with_score(runs, metrics, metric), ["experiment_id"], [F.col("score").desc(), F.col("start_time").desc(), F.col("run_id").asc()]
     )
     return ranked.select("experiment_id", "run_id", F.col("score").alias(_metric_column(metric)), "rank")
 
