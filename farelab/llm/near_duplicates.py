@@ -182,16 +182,18 @@ def _confirmed_links(docs: DataFrame, buckets: DataFrame, size: int, percent: in
         .withColumn("entry", F.struct("doc_id", "linked", "sig", "shingles"))
     )
 
-    def block(total: str):
-        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(total) / BLOCK))
-
-    members_in_blocks = unsettled.groupBy("grp", block("n").alias("part")).agg(F.collect_list("entry").alias("members"))
-    open_in_blocks = (
-        unsettled.where("not linked").groupBy("grp", block("n_open").alias("part")).agg(F.collect_list("entry").alias("open"))
-    )
+    def blocks(rows: DataFrame, total: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(total) / BLOCK))
+        # Without this the rows stay where the join left them, each group in one task.
+        return rows.withColumn("part", part).repartition("grp", "part").groupBy("grp", "part")
+
+    members_in_blocks = blocks(unsettled, "n").agg(F.collect_list("entry").alias("members"))
+    open_in_blocks = blocks(unsettled.where("not linked"), "n_open").agg(F.collect_list("entry").alias("open"), F.max("n").alias("n"))
+    # Every open block goes to each block of its group, so a large group is compared in many tasks.
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("n") / BLOCK) - 1)).alias("part")
     found = (
-        open_in_blocks.drop("part")
-        .join(members_in_blocks.drop("part"), "grp")
+        open_in_blocks.select("grp", "open", every_part)
+        .join(members_in_blocks, ["grp", "part"])
         .select("open", "members")
         .mapInArrow(partial(_match_blocks, percent=percent), "a bigint, b bigint")
     )
