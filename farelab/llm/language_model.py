@@ -1,21 +1,21 @@
 """Code length of documents under prediction by partial matching, learnt from a corpus.
 
-The model predicts a document word by word and a word byte by byte.
-
-* A byte's context is everything before it in its word: a node of a byte trie that
-  holds the training counts. A byte the node has not seen is coded by an escape
-  and then from the last two bytes alone, then from one, leaving out (excluding) the bytes that
-  the node does predict. The longer a context has had one single continuation,
-  the less an escape from it costs its known continuation.
-* Each language has its own trie. A document's code starts with its language tag, coded
-  by the share of training documents that carry it.
-
-Words are counted by an ordinary aggregation. The trie is walked in parallel: words
-that share their first three bytes lie sorted in one task, and the few nodes above
-come from a table that the 256 byte values bound. Code lengths then return to the
-documents by a join on the word. Words that make up at least ``1 / FREQUENT`` of all
-training tokens, of which there are at most ``FREQUENT``, are settled before that
-join, so no word in it is common enough to burden one task.
+The model predicts a document byte by byte, white space and its end included.
+
+* A byte's context is the ``ORDER`` bytes before it in the document, across words and
+  lines. A byte that the context has not been seen with is coded by an escape and then
+  from one byte less, down to no context, leaving out (excluding) the bytes that the
+  longer context does predict. Shorter contexts count in how many longer ones a byte
+  was seen, not how often.
+* Each language has its own contexts. A document's code starts with its language tag,
+  coded by the share of training documents that carry it.
+
+A byte with its context is a gram, one 64-bit number. Grams are counted by an ordinary
+aggregation, each shorter length from the next longer one, and their probabilities are
+joined from the shortest length up. At most 256 grams share a context, so no task has to
+hold more than a few of them. Code lengths then return to the documents by a join, as
+do the word counts of the unigram baseline. The most frequent grams and words, a bounded
+number, are settled before that join, so none in it is common enough to burden one task.
 """
 
 from __future__ import annotations
@@ -26,276 +26,149 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelab.llm.words import hash_spans, mix, slices, split_words, take_spans
-from farelab.session import materialize, ship_package
+from farelab.llm.words import hash_spans, mix, slices, split_words
+from farelab.session import ship_package, write_table
 from farelab.sources.tables import read_table
 
-FREQUENT = 1 << 16
-SHALLOW = 3
-ORDERS = (1, 2)
+ORDER = 5
+DISCOUNT = 0.5
+FREQUENT_WORDS, FREQUENT_GRAMS = 1 << 17, 1 << 20
+# Bytes that UTF-8 text never holds stand before a document's first byte and after its last.
+_BEFORE, _END = b"\xfe" * ORDER, b"\xff"
 _END_HASH = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
 
 
-def _tagged(hashes: np.ndarray, tag: np.ndarray) -> np.ndarray:
-    """Hash of a word in one language."""
-    return mix(hashes + tag.astype(np.uint64))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each slice of documents with their count in training documents."""
-    for batch in batches:
-        for part in slices(batch, size=4 << 20):
-            words = split_words(part.column("text"))
-            train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
-            tag, row = part.column("tag").to_numpy(), words.row_of_word()
-            _, at, inverse = np.unique(_tagged(words.hashes, tag[row]), return_index=True, return_inverse=True)
-            counts = np.bincount(inverse, train[row], len(at)).astype(np.int64)
-            spelled = take_spans(words.data, words.start[at], words.end[at])
-            yield pa.RecordBatch.from_pydict({"tag": tag[row[at]], "word": spelled, "n": counts})
-            ends = pa.array([b""] * len(tag), pa.binary())
-            yield pa.RecordBatch.from_pydict({"tag": tag, "word": ends, "n": train})
-
-
-class _Vocabulary:
-    """Sorted distinct words of one task as flat bytes; ``symbol(d)`` is 0 at a word's end, else its byte plus 1."""
-
-    def __init__(self, words: pa.Array, tag: np.ndarray):
-        self.tag = tag.astype(np.int64)
-        words = words.cast(pa.large_binary())
-        _, offsets, data = words.buffers()
-        self.offsets = np.frombuffer(offsets, np.int64, len(words) + 1, words.offset * 8)
-        self.data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(1, np.uint8)
-        self.length = np.diff(self.offsets)
-
-    def symbol(self, depth: int, of: np.ndarray) -> np.ndarray:
-        at = np.minimum(self.offsets[of] + depth, len(self.data) - 1)
-        return np.where(self.length[of] > depth, self.data[at].astype(np.int64) + 1, 0)
-
-    def tail(self, depth: int, of: np.ndarray, order: int = 2) -> np.ndarray:
-        """The language and the ``order`` symbols before ``depth`` as one number; 0 stands before a word's first byte."""
-        code = self.tag[of]
-        for back in range(order, 0, -1):
-            code = code * 257 + (self.symbol(depth - back, of) if depth >= back else 0)
-        return code
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per context and next symbol: of the last bytes (once per word) and of whole prefixes up to two bytes."""
+def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every word, then of every row's end."""
+    split, rows = split_words(part.column("text")), np.arange(part.num_rows)
+    return np.r_[split.row_of_word(), rows], np.r_[split.hashes, np.full(len(rows), _END_HASH)].view(np.int64)
+
+
+def _grams(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's grams start, and the grams: language (16 bits), ``ORDER`` bytes of context, byte."""
+    texts = part.column("text").cast(pa.large_binary()).fill_null(b"")
+    before, end, nothing = (pa.scalar(x, pa.large_binary()) for x in (_BEFORE, _END, b""))
+    texts = pc.binary_join_element_wise(before, texts, end, nothing)
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
+    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64)
+    offsets = offsets - offsets[0]
+    grams = data.copy()
+    for back in range(1, ORDER + 1):
+        grams[back:] |= data[:-back] << np.uint64(8 * back)
+    inside = np.ones(len(data), bool)
+    inside[(offsets[:-1, None] + np.arange(ORDER)).ravel()] = False
+    lengths = np.diff(offsets) - ORDER
+    tag = part.column("tag").to_numpy().astype(np.uint64) << np.uint64(48)
+    return np.r_[0, np.cumsum(lengths)], (grams[inside] | np.repeat(tag, lengths)).view(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and grams of each slice of documents with their count in training documents."""
     for batch in batches:
-        words, n = _Vocabulary(batch.column("word"), batch.column("tag").to_numpy()), batch.column("n").to_numpy()
-        live = np.flatnonzero(n > 0)
-        depth = 0
-        while len(live):
-            symbol = words.symbol(depth, live)
-            sorts = [(-order, words.tail(depth, live, order), np.ones(len(live))) for order in ORDERS]
-            if depth < SHALLOW:
-                sorts.append((depth, words.tail(depth, live), n[live]))
-            for kind, tail, weight in sorts:
-                keys, inverse = np.unique(tail * 257 + symbol, return_inverse=True)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "kind": np.full(len(keys), kind, np.int32),
-                        "context": keys // 257,
-                        "symbol": keys % 257,
-                        "n": np.bincount(inverse, weight).astype(np.int64),
-                    }
-                )
-            live = live[words.length[live] > depth]
-            depth += 1
-
-
-class _Tails:
-    """Probability of a symbol after a word's last bytes, escaping from longer to shorter contexts and to an even one."""
-
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        self.orders = []
-        for order in ORDERS:
-            context, symbol, n = counts[order]
-            by_key = np.argsort(context * 257 + symbol)
-            contexts, at = np.unique(context, return_inverse=True)
-            if len(contexts):
-                key = (context * 257 + symbol)[by_key]
-                self.orders.append((order, key, n[by_key], contexts, np.bincount(at, n), np.bincount(at)))
-
-    def __call__(self, words: _Vocabulary, depth: int, of: np.ndarray) -> np.ndarray:
-        symbol = words.symbol(depth, of)
-        return self.of({order: words.tail(depth, of, order) for order in ORDERS}, symbol)
-
-    def of(self, tails: dict[int, np.ndarray], symbol: np.ndarray) -> np.ndarray:
-        chance = np.full(len(symbol), 1 / 257)
-        for order, keys, n, contexts, total, kinds in self.orders:
-            if order not in tails:
-                continue
-            key = tails[order] * 257 + symbol
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            seen = np.where(keys[at] == key, n[at], 0)
-            at = np.minimum(np.searchsorted(contexts, tails[order]), len(contexts) - 1)
-            known = contexts[at] == tails[order]
-            chance = np.where(known, (seen + kinds[at] * chance) / (total[at] + kinds[at]), chance)
-        return chance
-
-
-def _node_codes(
-    node: np.ndarray, counts: np.ndarray, lower: np.ndarray, single: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of each child of each node, and whether the node has one seen child only.
-
-    ``node`` numbers the children's nodes from 0 in ascending order; ``lower``
-    is the child's probability in the shorter context; ``single`` tells how many
-    nodes just above had a single seen child.
-    """
-    seen = counts > 0
-    total = np.bincount(node, counts)[node]
-    kinds = np.bincount(node, seen)[node]
-    excluded = np.bincount(node, lower * seen)[node]
-    discount = 0.5 / (1 + np.where(kinds == 1, single, 0)) ** 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        known = (counts - discount) / total
-        escaped = discount * kinds / total * lower / np.maximum(1 - excluded, 1e-12)
-        return np.log(np.where(seen, known, np.where(total > 0, escaped, lower))), kinds == 1
-
-
-def _walk_trie(batches: Iterator[pa.RecordBatch], tails: _Tails, top: dict) -> Iterator[pa.RecordBatch]:
-    """Hash, training count and log probability of each word; the task holds all words under its three-byte prefixes."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
-        return
-    table = table.combine_chunks()
-    tag, n = table.column("tag").to_numpy(), table.column("n").to_numpy()
-    words = _Vocabulary(table.column("word").chunk(0), tag)
-    code, single = np.zeros(len(n)), np.zeros(len(n))
-    live, group = np.arange(len(n)), words.tag
-    depth = 0
-    while len(live):
-        tail, symbol = words.tail(depth, live), words.symbol(depth, live)
-        edge = np.r_[True, (group[1:] != group[:-1]) | (symbol[1:] != symbol[:-1])]
-        first = np.flatnonzero(edge)
-        lower = tails(words, depth, live[first])
-        if depth < SHALLOW:
-            logs, alone = _top_codes(top[depth], tail[first], symbol[first], lower)
-        else:
-            node = group[first]
-            node = np.cumsum(np.r_[False, node[1:] != node[:-1]])
-            logs, alone = _node_codes(node, np.add.reduceat(n[live], first), lower, single[live[first]])
-        child = np.cumsum(edge) - 1
-        code[live] += logs[child]
-        single[live] = np.where(alone[child], single[live] + 1, 0)
-        longer = words.length[live] > depth
-        live, group = live[longer], child[longer]
-        depth += 1
-    hashes = np.concatenate(
-        [
-            hash_spans(words.data[o[0] : max(o[-1], o[0] + 1)], o[:-1] - o[0], o[1:] - o[0])
-            for o in (words.offsets[i : i + 100_001] for i in range(0, len(n), 100_000))
-        ]
-    )
-    # The baseline does not tell languages apart: all rows of a word get its whole count.
-    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-    everywhere = np.bincount(same, n).astype(np.int64)[same]
-    once = np.zeros(len(n), bool)
-    once[first] = everywhere[first] > 0
-    table = pa.table(
-        {"word": _tagged(hashes, tag).view(np.int64), "own": n, "n": everywhere, "distinct": once, "code": code / math.log(10)}
-    )
-    yield from table.to_batches(100_000)
-
-
-def _without_first(context: np.ndarray) -> np.ndarray:
-    """A two-symbol context as a one-symbol one."""
-    return context // (257 * 257) * 257 + context % 257
-
-
-def _top_table(context: np.ndarray, symbol: np.ndarray, n: np.ndarray, tails: _Tails) -> tuple:
-    """Lookup of the nodes of one shallow depth: sorted keys with log probabilities, and each node's escape."""
-    order = np.argsort(context * 257 + symbol)
-    context, symbol, n = context[order], symbol[order], n[order]
-    lower = tails.of({1: _without_first(context), 2: context}, symbol)
-    nodes, node = np.unique(context, return_inverse=True)
-    logs, alone = _node_codes(node, n, lower, np.zeros(len(n)))
-    kinds, total = np.bincount(node), np.bincount(node, n)
-    left = np.maximum(1 - np.bincount(node, lower), 1e-12)
-    return context * 257 + symbol, logs, nodes, np.log(0.5 * kinds / total / left), kinds == 1
-
-
-def _top_codes(table: tuple, context: np.ndarray, symbol: np.ndarray, lower: np.ndarray) -> tuple:
-    keys, logs, nodes, escapes, alone = table
+        for part in slices(batch, size=8 << 20):
+            train = part.column("train").to_numpy(zero_copy_only=False)
+            row, words = _words(part)
+            first, grams = _grams(part)
+            for is_gram, keys, learnt in ((False, words, train[row]), (True, grams, np.repeat(train, np.diff(first)))):
+                for counts in (True, False):
+                    found, n = np.unique(keys[learnt == counts], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"gram": np.full(len(found), is_gram), "key": found, "n": n * counts})
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in the sorted ``keys``, and whether it is there."""
     if not len(keys):
-        return np.log(lower), np.zeros(len(lower), bool)
-    key = context * 257 + symbol
-    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-    node = np.minimum(np.searchsorted(nodes, context), len(nodes) - 1)
-    known = nodes[node] == context
-    return np.where(keys[at] == key, logs[at], np.log(lower) + np.where(known, escapes[node], 0)), alone[node] & known
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 def _settle_frequent(
-    batches: Iterator[pa.RecordBatch], words: np.ndarray, n: np.ndarray, code: np.ndarray
+    batches: Iterator[pa.RecordBatch], words: tuple[np.ndarray, ...], grams: tuple[np.ndarray, ...], tags: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """A row per document and remaining word; a document's first one carries the sums of its frequent words."""
+    """A row per document with the sums of its frequent words and grams, and one per other word or gram in it."""
     for batch in batches:
         for part in slices(batch):
-            split, tag = split_words(part.column("text")), part.column("tag").to_numpy()
-            row = np.r_[split.row_of_word(), np.arange(len(tag))]
-            hashes = _tagged(np.r_[split.hashes, np.full(len(tag), _END_HASH)], tag[row])
-            order = np.lexsort((hashes, row))
-            row, hashes = row[order], hashes[order].view(np.int64)
-            first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])])
-            k, row, hashes = np.diff(np.r_[first, len(row)]), row[first], hashes[first]
-            at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-            settled = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-            # Every document keeps one word for the join.
-            settled[np.r_[True, row[1:] != row[:-1]]] = False
-            used, of, times = row[settled], at[settled], k[settled]
+            size = part.num_rows
+            row, word = _words(part)
+            at, known = _find(words[0], word)
+            n = words[1][at[known]]
+            first, gram = _grams(part)
+            place, settled = _find(grams[0], gram)
+            code = np.zeros(len(gram))
+            code[settled] = grams[1][place[settled]]
             left = np.flatnonzero(~settled)
-            of_row = row[left]
-            carrier = np.r_[True, of_row[1:] != of_row[:-1]]
-
-            def carried(rows, values):
-                return np.bincount(rows, values, len(tag))[of_row] * carrier
-
-            taken = pa.array(of_row)
+            of_row = np.r_[row[~known], np.searchsorted(first, left, "right") - 1]
+            key = np.r_[word[~known], gram[left]]
+            order = np.lexsort((key, of_row))
+            of_row, key = of_row[order], key[order]
+            edge = np.flatnonzero(np.r_[True, (of_row[1:] != of_row[:-1]) | (key[1:] != key[:-1])][: len(key)])
+            # The documents' own rows meet nothing in the join; their keys only spread them over its tasks.
+            own = mix(part.column("row").to_numpy().astype(np.uint64) + np.uint64(1)).view(np.int64)
+            taken, more = pa.array(np.r_[np.arange(size), of_row[edge]]), np.zeros(len(edge))
+            sums = {
+                "n_tokens": np.bincount(row, minlength=size),
+                "n_known": np.bincount(row[known], n > 0, size),
+                "base": np.bincount(row[known], np.log10(n + 1.0), size),
+                "score": np.add.reduceat(code, first[:-1]) + tags[part.column("tag").to_numpy()],
+            }
             yield pa.RecordBatch.from_pydict(
                 {
                     "row": part.column("row").take(taken),
                     "doc_id": part.column("doc_id").take(taken),
-                    "tag": part.column("tag").take(taken),
-                    "word": hashes[left],
-                    "k": k[left],
-                    "n_tokens": carried(row, k).astype(np.int64),
-                    "n_known": carried(used, times * (n[of] > 0)).astype(np.int64),
-                    "base": carried(used, times * np.log10(n[of] + 1.0)),
-                    "score": carried(used, times * code[of]),
+                    "key": np.r_[own, key[edge]],
+                    "k": np.r_[np.zeros(size, np.int64), np.diff(np.r_[edge, len(key)])],
                 }
+                | {c: np.r_[v, more].astype(np.int64 if c.startswith("n_") else np.float64) for c, v in sums.items()}
             )
 
 
-def _word_codes(docs: DataFrame) -> DataFrame:
-    """``(word, own, n, distinct, code)`` of every word in each language of ``docs``.
+def _shortened(key: str, order: int) -> Column:
+    """A gram with only the last ``order`` bytes of its context."""
+    return F.col(key).bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1 - (1 << 48)))
 
-    ``own`` counts the word in the language's training documents and ``n`` in all of
-    them; ``distinct`` marks one row of each word with a count; ``code`` is the log10
-    probability.
-    """
-    counted = docs.select("text", "train", "tag").mapInArrow(_count_words, "tag int, word binary, n bigint")
-    vocabulary = materialize(counted.groupBy("tag", "word").agg(F.sum("n").alias("n")))
-    contexts = (
-        vocabulary.mapInArrow(_count_contexts, "kind int, context bigint, symbol bigint, n bigint")
-        .groupBy("kind", "context", "symbol")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()  # at most 257 ** 3 rows a kind and language, whatever the corpus
-    )
-    kind = contexts.column("kind").to_numpy()
-    columns = [contexts.column(c).to_numpy() for c in ("context", "symbol", "n")]
-    tails = _Tails({order: tuple(c[kind == -order] for c in columns) for order in ORDERS})
-    top = {d: _top_table(*(c[kind == d] for c in columns), tails) for d in range(SHALLOW)}
-    return materialize(
-        vocabulary.repartition(F.substring("word", 1, SHALLOW))
-        .sortWithinPartitions("tag", "word")
-        .mapInArrow(partial(_walk_trie, tails=tails, top=top), "word bigint, own bigint, n bigint, distinct boolean, code double")
-    )
+
+def _gram_codes(grams: DataFrame) -> DataFrame:
+    """``(key, n, code)`` of every gram: its training count and the log10 probability of its last byte."""
+    counts = [grams]
+    for order in reversed(range(ORDER)):
+        shorter = counts[0].groupBy(_shortened("key", order).alias("key")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        counts.insert(0, write_table(shorter, "grams"))
+    context = Window.partitionBy(F.shiftright("key", 8))
+    seen = F.col("n") > 0
+    chances = None
+    for order, level in enumerate(counts):
+        if chances is None:
+            level = level.withColumn("lower", F.lit(1 / 256))
+        else:
+            lower = chances.select(F.col("key").alias("short"), F.col("chance").alias("lower"))
+            level = level.withColumn("short", _shortened("key", order - 1)).join(lower, "short")
+        level = level.select(
+            "key",
+            "n",
+            "lower",
+            F.sum("n").over(context).alias("total"),
+            F.count_if(seen).over(context).alias("kinds"),
+            F.sum(F.when(seen, F.col("lower")).otherwise(0.0)).over(context).alias("excluded"),
+        )
+        escaped = DISCOUNT * F.col("kinds") / F.col("total") * F.col("lower") / F.greatest(1 - F.col("excluded"), F.lit(1e-12))
+        chance = F.when(seen, (F.col("n") - DISCOUNT) / F.col("total")).when(F.col("total") > 0, escaped).otherwise(F.col("lower"))
+        chances = write_table(level.select("key", "n", chance.alias("chance")), "gram-chances")
+    return chances.select("key", "n", F.log10("chance").alias("code"))
+
+
+def _most_frequent(table: DataFrame, most: int, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and values of about the ``most`` rows with the highest counts."""
+    size = table.count()
+    if size > most:
+        table = table.where(F.col("n") > table.agg(F.percentile_approx("n", 1 - most / size, 100_000)).first()[0])
+    found = table.select("key", value).toArrow().sort_by("key")
+    return found.column("key").to_numpy(), found.column(value).to_numpy()
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -321,24 +194,36 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         F.coalesce(training, F.lit(False)).alias("train"),
         tag.cast("int").alias("tag"),
     )
-    codes = _word_codes(docs)
-    tokens, distinct = codes.agg(F.coalesce(F.sum("own"), F.lit(0)), F.count_if("distinct")).first()
+    counted = write_table(
+        docs.select("text", "train", "tag")
+        .mapInArrow(_count, "gram boolean, key bigint, n bigint")
+        .groupBy("gram", "key")
+        .agg(F.sum("n").alias("n")),
+        "counts",
+    )
+    words, grams = counted.where("not gram").select("key", "n"), _gram_codes(counted.where("gram").select("key", "n"))
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     learnt = {t: n for t, n in docs.where("train").groupBy("tag").count().collect()}
     tags = [math.log10((learnt.get(t, 0) + 1) / (sum(learnt.values()) + len(named) + 1)) for t in range(len(named) + 1)]
-    frequent = codes.where(F.col("own") * FREQUENT > tokens).select("word", "n", "code").toArrow().sort_by("word")
-    words, n, code = (frequent.column(c).to_numpy() for c in ("word", "n", "code"))
+    settle = partial(
+        _settle_frequent,
+        words=_most_frequent(words, FREQUENT_WORDS, "n"),
+        grams=_most_frequent(grams, FREQUENT_GRAMS, "code"),
+        tags=np.array(tags),
+    )
     rest = docs.select("row", "doc_id", "tag", "text").mapInArrow(
-        partial(_settle_frequent, words=words, n=n, code=code),
-        "row bigint, doc_id bigint, tag int, word bigint, k bigint, n_tokens bigint, n_known bigint, base double, score double",
+        settle, "row bigint, doc_id bigint, key bigint, k bigint, n_tokens bigint, n_known bigint, base double, score double"
     )
+    codes = words.withColumn("code", F.lit(0.0)).union(grams.select("key", F.lit(0).cast("bigint"), "code"))
+    n, code = F.coalesce("n", F.lit(0)), F.coalesce("code", F.lit(0.0))
     total = (
-        rest.join(codes.select("word", "n", "code"), "word")
-        .groupBy("row", "doc_id", "tag")
+        rest.join(codes, "key", "left")
+        .groupBy("row", "doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("k")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.col("k") * F.log10(F.col("n") + 1)).alias("base"),
-            F.sum(F.col("score") + F.col("k") * F.col("code")).alias("score"),
+            F.sum(F.col("n_known") + F.when(n > 0, F.col("k")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("base") + F.col("k") * F.log10(n + 1)).alias("base"),
+            F.sum(F.col("score") + F.col("k") * code).alias("score"),
         )
     )
     return total.select(
@@ -347,7 +232,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         "n_known",
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
-        (F.col("score") + F.element_at(F.lit(tags), F.col("tag") + 1)).alias("score"),
+        "score",
     )
 
 
