@@ -5,8 +5,9 @@ together: article paragraphs share a path, and so do menu entries. Per path, tex
 length and punctuation per block are fused into one ratio. Ratios are smoothed in
 page order, which carries headings and short items along with the running text
 around them, and paths well below the page's typical text are dropped. Elements
-that never hold article text, by tag or by a word of their class or id, are left
-out before the ratios are taken.
+that never hold article text by their tag are left out before the ratios are taken.
+So are elements with a telling word in their class or id, unless they hold most of the
+page's running text: a wrapper "with-sidebar" is not a sidebar.
 
 A page is one row and needs no other row, so pages never move between tasks.
 """
@@ -61,19 +62,21 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ARTICLE = re.compile(r"/(?:article|main)(?=[/.]|$)")
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？]")
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """``(path, text)`` of each block of text outside boilerplate elements, in page order."""
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, boilerplate
+    blocks: list[tuple[str, str, tuple[int, ...]]] = []
+    # Tag, path, boilerplate by tag, and places of the enclosing elements that are named like boilerplate.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     pending: list[str] = []
 
     def flush():
         text = " ".join(html.unescape("".join(pending)).split())
         if text and not stack[-1][2]:
-            blocks.append((stack[-1][1], text))
+            blocks.append((stack[-1][1], text, stack[-1][3]))
         pending.clear()
 
     at = 0
@@ -103,11 +106,27 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             continue
         names = " ".join(_NAMES.findall(token["attrs"]))
         words = {w.lower() for w in _WORD.findall(names)}
-        skip = stack[-1][2] or tag in BOILERPLATE_TAGS or (tag not in ("html", "body") and bool(words & BOILERPLATE_WORDS))
-        stack.append((tag, f"{stack[-1][1]}/{tag}{'.' * bool(names)}{names}", skip))
+        named = stack[-1][3]
+        if tag not in ("html", "body") and words & BOILERPLATE_WORDS:
+            named += (at,)
+        stack.append((tag, f"{stack[-1][1]}/{tag}{'.' * bool(names)}{names}", stack[-1][2] or tag in BOILERPLATE_TAGS, named))
     pending.append(page[at:])
     flush()
-    return blocks
+    return _without_named(blocks)
+
+
+def _without_named(blocks: list[tuple[str, str, tuple[int, ...]]]) -> list[tuple[str, str]]:
+    """Leave out elements named like boilerplate that hold no more than half of the running text."""
+    total, inside = 0, {}
+    marked = any(_ARTICLE.search(path) for path, _, _ in blocks)
+    for path, text, named in blocks:
+        # Where the page marks its article, only that counts as running text.
+        runs = _ARTICLE.search(path) if marked else len(_PUNCTUATION.findall(text)) > 1
+        running = len(text) if runs else 0
+        total += running
+        for element in named:
+            inside[element] = inside.get(element, 0) + running
+    return [(path, text) for path, text, named in blocks if all(2 * inside[element] > total for element in named)]
 
 
 def main_text(page: str | None) -> str:
