@@ -9,6 +9,10 @@ that never hold article text by their tag are left out before the ratios are tak
 So are elements with a telling word in their class or id, unless they hold most of the
 page's running text: a wrapper "with-sidebar" is not a sidebar.
 
+Entries of lists and tables are short, so their paths alone say little. A list or table
+stays where the element around it holds chosen running text; one made of links, as menus
+are, only between such text.
+
 A page is one row and needs no other row, so pages never move between tasks.
 """
 
@@ -17,6 +21,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +54,11 @@ CLOSES = {
 }
 CONTAINERS = frozenset("article blockquote body div dl main ol section table td th ul".split())
 
+LISTS = frozenset("dl ol table ul".split())
+
+# Elements that hold running text and the lists and tables that belong to it.
+HOMES = frozenset("article blockquote body dd div li main section td th".split())
+
 SMOOTHING = (1, 2, 4, 2, 1)
 LEAST_SHARE = 0.1
 
@@ -66,24 +76,52 @@ _ARTICLE = re.compile(r"/(?:article|main)(?=[/.]|$)")
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？]")
 
 
-def page_blocks(page: str) -> list[tuple[str, str]]:
-    """``(path, text)`` of each block of text outside boilerplate elements, in page order."""
-    blocks: list[tuple[str, str, tuple[int, ...]]] = []
-    # Tag, path, boilerplate by tag, and places of the enclosing elements that are named like boilerplate.
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+class Element(NamedTuple):
+    """An open element; other elements are known by where their tag ends in the page."""
+
+    tag: str = ""
+    path: str = ""
+    skip: bool = False  # boilerplate by tag
+    named: tuple[int, ...] = ()  # enclosing elements that are named like boilerplate
+    homes: tuple[int, ...] = (0,)  # enclosing containers other than lists and tables
+    lists: tuple[tuple[int, tuple[int, ...]], ...] = ()  # enclosing lists and tables, each with the containers around it
+
+
+class Block(NamedTuple):
+    """A block of text, the element it stands in, and how many of its characters are links."""
+
+    text: str
+    element: Element
+    linked: int
+
+    @property
+    def path(self) -> str:
+        return self.element.path
+
+
+def page_blocks(page: str) -> list[Block]:
+    """Each block of text outside boilerplate elements, in page order."""
+    blocks: list[Block] = []
+    stack = [Element()]
+    in_link, linked = False, 0
     pending: list[str] = []
 
     def flush():
+        nonlocal linked
         text = " ".join(html.unescape("".join(pending)).split())
-        if text and not stack[-1][2]:
-            blocks.append((stack[-1][1], text, stack[-1][3]))
+        if text and not stack[-1].skip:
+            blocks.append(Block(text, stack[-1], linked))
         pending.clear()
+        linked = 0
 
     at = 0
     for token in _TOKEN.finditer(page):
         pending.append(page[at : token.start()])
+        linked += in_link * len(pending[-1].strip())
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if tag == "a":
+            in_link = not token["end"]
         if tag == "br":
             pending.append(" ")
         if tag not in BLOCK_TAGS:
@@ -91,42 +129,71 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         flush()
         if token["end"]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
             continue
         closes = CLOSES.get(tag, {"p"})
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in closes:
+            if stack[depth].tag in closes:
                 del stack[depth:]
                 break
-            if stack[depth][0] in CONTAINERS:
+            if stack[depth].tag in CONTAINERS:
                 break
         if tag in VOID_TAGS:
             continue
         names = " ".join(_NAMES.findall(token["attrs"]))
         words = {w.lower() for w in _WORD.findall(names)}
-        named = stack[-1][3]
+        around = stack[-1]
+        named, homes, lists = around.named, around.homes, around.lists
         if tag not in ("html", "body") and words & BOILERPLATE_WORDS:
             named += (at,)
-        stack.append((tag, f"{stack[-1][1]}/{tag}{'.' * bool(names)}{names}", stack[-1][2] or tag in BOILERPLATE_TAGS, named))
+        if tag in LISTS:
+            # Tables often have a wrapper of their own.
+            lists += ((at, homes[-2:] if tag == "table" else homes[-1:]),)
+        elif tag in HOMES:
+            homes += (at,)
+        path = f"{around.path}/{tag}{'.' * bool(names)}{names}"
+        stack.append(Element(tag, path, around.skip or tag in BOILERPLATE_TAGS, named, homes, lists))
     pending.append(page[at:])
     flush()
     return _without_named(blocks)
 
 
-def _without_named(blocks: list[tuple[str, str, tuple[int, ...]]]) -> list[tuple[str, str]]:
+def _without_named(blocks: list[Block]) -> list[Block]:
     """Leave out elements named like boilerplate that hold no more than half of the running text."""
     total, inside = 0, {}
-    marked = any(_ARTICLE.search(path) for path, _, _ in blocks)
-    for path, text, named in blocks:
+    marked = any(_ARTICLE.search(block.path) for block in blocks)
+    for block in blocks:
         # Where the page marks its article, only that counts as running text.
-        runs = _ARTICLE.search(path) if marked else len(_PUNCTUATION.findall(text)) > 1
-        running = len(text) if runs else 0
+        runs = _ARTICLE.search(block.path) if marked else len(_PUNCTUATION.findall(block.text)) > 1
+        running = len(block.text) if runs else 0
         total += running
-        for element in named:
+        for element in block.element.named:
             inside[element] = inside.get(element, 0) + running
-    return [(path, text) for path, text, named in blocks if all(2 * inside[element] > total for element in named)]
+    return [block for block in blocks if all(2 * inside[element] > total for element in block.element.named)]
+
+
+def _belonging(blocks: list[Block], running: list[bool]) -> list[bool]:
+    """Whether each block is in a list or table whose surrounding element holds running text of its own."""
+    spans: dict[int, tuple[int, int]] = {}
+    sizes: dict[int, list[int]] = {}
+    for i, block in enumerate(blocks):
+        if running[i]:
+            home = block.element.homes[-1]
+            spans[home] = (spans.get(home, (i, i))[0], i)
+        for at, _ in block.element.lists:
+            size = sizes.setdefault(at, [0, 0])
+            size[0] += len(block.text)
+            size[1] += block.linked
+
+    def belongs(i: int, at: int, home: int) -> bool:
+        if home not in spans:
+            return False
+        length, linked = sizes[at]
+        return 2 * linked <= length or spans[home][0] < i < spans[home][1]
+
+    return [any(belongs(i, at, home) for at, homes in block.element.lists for home in homes) for i, block in enumerate(blocks)]
 
 
 def main_text(page: str | None) -> str:
@@ -134,24 +201,27 @@ def main_text(page: str | None) -> str:
     blocks = page_blocks(page or "")
     if not blocks:
         return ""
+    texts = [(block.text, block.path) for block in blocks]
     sums: dict[str, list[int]] = {}
-    for path, text in blocks:
+    for text, path in texts:
         entry = sums.setdefault(path, [0, 0, 0])
         entry[0] += 1
         entry[1] += len(text)
         entry[2] += len(_PUNCTUATION.findall(text))
     ratio = {path: (length / n) * (1 + marks / n) for path, (n, length, marks) in sums.items()}
-    values, half = [ratio[path] for path, _ in blocks], len(SMOOTHING) // 2
+    values, half = [ratio[path] for _, path in texts], len(SMOOTHING) // 2
     smooth = []
     for i in range(len(values)):
         near = [(w, values[j]) for w, j in zip(SMOOTHING, range(i - half, i + half + 1)) if 0 <= j < len(values)]
         smooth.append(sum(w * v for w, v in near) / sum(w for w, _ in near))
-    typical = sum(v * len(text) for v, (_, text) in zip(smooth, blocks)) / sum(len(text) for _, text in blocks)
+    typical = sum(v * len(text) for v, (text, _) in zip(smooth, texts)) / sum(len(text) for text, _ in texts)
     totals: dict[str, float] = {}
-    for value, (path, _) in zip(smooth, blocks):
+    for value, (_, path) in zip(smooth, texts):
         totals[path] = totals.get(path, 0.0) + value
     chosen = {path for path, total in totals.items() if total / sums[path][0] >= LEAST_SHARE * typical}
-    return "\n\n".join(text for path, text in blocks if path in chosen)
+    running = [path in chosen and ratio[path] >= LEAST_SHARE * typical for _, path in texts]
+    belonging = _belonging(blocks, running)
+    return "\n\n".join(text for (text, path), belongs in zip(texts, belonging) if belongs or path in chosen)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
