@@ -7,7 +7,9 @@ variant remembers the earliest line that has it; a later line with the same vari
 repeats that line, once their words are compared.
 
 One changed word leaves the first or the last half of a line as it was. Lines that share
-neither half with another line therefore need no variants, which is most lines. Equal
+neither half with another line therefore need no variants, which is most lines. In lines
+of one to three words a word is too large a part: they are compared in the same way
+character by character. Equal
 lines are merged before anything else, so a line that is everywhere is one row.
 """
 
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from farelab.session import write_table
 from farelab.sources.tables import read_table
 
-LEAST_WORDS = 8
+LEAST_WORDS = 4
+LEAST_CHARACTERS = 8
 
 
 def _words() -> Column:
@@ -36,6 +39,14 @@ def _with_words(lines: DataFrame) -> DataFrame:
     return split.withColumn("key", F.xxhash64("words"))
 
 
+def _in_units(lines: DataFrame, least_words: int) -> DataFrame:
+    """Lines whose ``words`` are the units they are compared by: characters in short lines, none in very short ones."""
+    characters = F.array_remove(F.split(F.array_join("words", " "), "", -1), "")
+    # The space before each character tells them from words.
+    spelled = F.when(F.length(F.array_join("words", " ")) >= LEAST_CHARACTERS, F.transform(characters, lambda c: F.concat(F.lit(" "), c)))
+    return lines.withColumn("words", F.when(F.size("words") >= least_words, F.col("words")).otherwise(spelled))
+
+
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``(doc_id, line, content)`` of the lines at the given places; only documents that have one are split."""
     wanted = places.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("wanted"))
@@ -99,8 +110,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """``(doc_id, line, edits)`` for every line that repeats an earlier one.
 
     ``line`` counts a text's lines from 0. ``edits`` is 0 where an earlier line has the same
-    words and 1 where one differs by a single word, which only lines of ``least_words`` words
-    or more are tested for. Earlier means a smaller ``doc_id``, or further up in the same
+    words and 1 where one differs by a single word, or by a single character where both have
+    fewer than ``least_words`` words (4 at least) and eight characters or more. Earlier means a smaller ``doc_id``, or further up in the same
     text; lines are judged on the input, not on what is left. White space between words does
     not count, and lines without a word are never listed. Null and empty texts have none;
     rows without a ``doc_id`` are left out; rows that repeat a ``doc_id`` count once. Only
@@ -108,8 +119,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     every = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    long = F.size("words") >= least_words
-    placed = write_table(_with_words(every).select("at", "key", F.when(long, _halves(least_words)).alias("halves")), "lines")
+    units = _in_units(_with_words(every), least_words)
+    halves = F.when(F.col("words").isNotNull(), _halves(least_words)).alias("halves")
+    placed = write_table(units.select("at", "key", halves), "lines")
     first = write_table(placed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")), "first-lines")
     equal = (
         placed.select("at", "key")
@@ -124,7 +136,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     tested = first.join(similar, "key").select(F.col("first").alias("at"))
     # From here on words are compared as hashes.
     hashed = F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 24))
-    similar_lines = _with_words(_lines_at(docs, tested)).where(long).withColumn("words", hashed)
+    similar_lines = _in_units(_with_words(_lines_at(docs, tested)), least_words).where("words is not null").withColumn("words", hashed)
     candidates = write_table(similar_lines.dropDuplicates(["key"]), "similar-lines")
     variants = candidates.select("key", "at", F.explode(_variants()).alias("variant"))
     earliest = variants.groupBy("variant").agg(
