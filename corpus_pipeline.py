@@ -3,6 +3,9 @@
 ``STAGES`` lists the steps in order. Each is a function of ``(spark, docs, tables_dir)``
 that works on all documents the steps before it kept. ``run`` applies them to the
 documents table and writes every step's result as Parquet before the next one reads it.
+
+Decisions return to documents by a row id that each step stores with its input, as a
+``doc_id`` may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -15,27 +18,51 @@ from farelab.llm.mixing import mix_sources
 from farelab.llm.near_duplicates import near_duplicate_groups
 from farelab.llm.quality import judge_quality
 from farelab.llm.sharding import shard_by_curve
-from farelab.session import fresh_dir
+from farelab.session import fresh_dir, write_table
 from farelab.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row``, stored so that it stays the same."""
+    return write_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Numbered documents under their row id, for operators that return a decision per ``doc_id``."""
+    return docs.withColumn("doc_id", F.col("_row"))
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Numbered documents whose row id is the ``doc_id`` of a chosen row."""
+    return docs.join(chosen.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return _only(docs, judge_quality(docs).where("kept"))
+    docs = _numbered(docs)
+    return _only(docs, judge_quality(_by_row(docs)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its 5-word shingles."""
-    return _only(docs, near_duplicate_groups(docs, shingle_words=5, percent=80).where("kept"))
+    """Keep the first document of each group that shares four fifths of its 5-word shingles.
+
+    Of rows that repeat a ``doc_id`` one goes on. First is the smallest ``doc_id``; documents without one come last.
+    """
+    docs = _numbered(docs)
+    rows = docs.select("doc_id", "_row")
+    delivered = rows.groupBy("doc_id").agg(F.min("_row").alias("first"), F.count("*").alias("n")).where("doc_id is not null and n > 1")
+    again = write_table(rows.join(delivered, "doc_id").where("_row > first").select("_row"), "repeated-rows")
+    docs = docs.join(again, "_row", "left_anti")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(_by_row(docs), shingle_words=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
+    first = docs.select("_row", place.alias("place")).join(groups, "_row").groupBy("component_id").agg(F.min("place").alias("place"))
+    return _only(docs, first.select(F.col("place._row").alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that hold no 10-word window of a benchmark item."""
-    found = benchmark_overlap(docs, read_table(spark, tables_dir, "benchmark"), window=10)
+    docs = _numbered(docs)
+    found = benchmark_overlap(_by_row(docs), read_table(spark, tables_dir, "benchmark"), window=10)
     return _only(docs, found.where("n_hit = 0"))
 
 
@@ -44,10 +71,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Documents stay whole: one that the budget cuts is in if at least half of it fits.
     """
-    mixed = mix_sources(docs, weights=[5, 2, 1], share=1.5, most=2.0).where("size > 0")
-    copies = mixed.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    columns, docs = docs.columns, _numbered(docs)
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", "_row"))
+    mixed = mix_sources(named, weights=[5, 2, 1], share=1.5, most=2.0, carry=["_row"]).where("size > 0")
+    copies = mixed.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
+    repeated = docs.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return repeated.select(*columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

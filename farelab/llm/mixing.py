@@ -8,6 +8,8 @@ exceeds the source. The document at the cut gives only the words still missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,13 @@ def _targets(sizes: DataFrame, weights: list[int], share: float, most: float) ->
 
 
 def mix_sources(
-    docs: DataFrame, weights: list[int], share: float = 1.0, most: float = 2.0, seed: int = 0, size: Column | None = None
+    docs: DataFrame,
+    weights: list[int],
+    share: float = 1.0,
+    most: float = 2.0,
+    seed: int = 0,
+    size: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``(doc_id, size, source, source_size, target, taken)`` for every row of ``docs``.
 
@@ -48,7 +56,7 @@ def mix_sources(
     ``size`` defaults to the number of words. ``taken`` is how many of a document's
     words the mix holds, repeats counted. Null and blank texts have size 0 and give
     nothing. Repeated rows are dealt as separate documents. Only ``doc_id``,
-    ``text`` and ``source`` are read.
+    ``text`` and ``source`` are read; the columns named in ``carry`` come along.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     rows = docs.select(
@@ -56,8 +64,9 @@ def mix_sources(
         (words if size is None else size).cast("bigint").alias("size"),
         F.col("source").isNull().alias("no_source"),
         F.coalesce("source", F.lit("")).alias("source"),
+        *carry,
     )
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size"]
+    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size", *carry]
     placed = with_total_before(rows, order, F.col("size"), "before", within=_SOURCE)
     sizes = placed.groupBy(*_SOURCE).agg(F.sum("size").alias("source_size"))
     mixed = placed.join(_targets(sizes, weights, share, most), _SOURCE)
@@ -71,6 +80,7 @@ def mix_sources(
         "source_size",
         "target",
         (rounds * F.col("size") + last).cast("bigint").alias("taken"),
+        *carry,
     )
 
 
