@@ -40,13 +40,20 @@ def write_model_tables(
     return uri
 
 
+def column_signature(df: DataFrame, side: str) -> list:
+    """Signature rows of the columns of ``df``, with the types they have there."""
+    return [(side, i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+
+
+def read_signature(spark: SparkSession, uri: str) -> list:
+    rows = spark.read.parquet(f"{uri}/signature").collect()
+    return sorted((r["side"], r["position"], r["name"], r["dtype"]) for r in rows)
+
+
 def read_model_tables(spark: SparkSession, uri: str) -> tuple[dict, list, dict]:
     params = {r["name"]: (list(r["shape"]), list(r["values"])) for r in spark.read.parquet(f"{uri}/params").collect()}
-    signature = sorted(
-        (r["side"], r["position"], r["name"], r["dtype"]) for r in spark.read.parquet(f"{uri}/signature").collect()
-    )
     meta = {r["key"]: r["value"] for r in spark.read.parquet(f"{uri}/meta").collect()}
-    return params, signature, meta
+    return params, read_signature(spark, uri), meta
 
 
 def check_signature(df: DataFrame, signature: list) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelab.functions.geo import trip_distance_km
 from farelab.functions.timeparts import with_time_parts
+from farelab.models.preprocessing import TripPreprocessing
 from farelab.operators import features as FT
 from farelab.operators.merge import upsert_partitions
 from farelab.operators.quality import clean_trips
@@ -75,6 +76,17 @@ def pack_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.select("trip_id", FT.pack().alias("features"))
 
 
+def prepare_new_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the preprocessing fitted on train trips, then prepare all delivered records, without their fares, from its URI.
+
+    Returns ``(trip_id, features)`` with the codes first, as :func:`pack_features` has them.
+    """
+    trips = split_clean_trips(spark, tables_dir).where("split = 'train'")
+    uri = TripPreprocessing.fit(trips).save(fresh_dir(spark, "preprocessing"))
+    unlabelled = read_trips(spark, tables_dir).drop(FT.LABEL)
+    return TripPreprocessing.load(spark, uri).transform(unlabelled).select("trip_id", FT.pack().alias("features"))
+
+
 def unpack_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packed nine-element arrays split back into bigint codes and double numerics."""
     codes, numerics = FT.unpack("features", 3)

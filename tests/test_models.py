@@ -172,14 +172,55 @@ def test_network_unseen_code_handling(spark):
     assert model.transform(bad, handle_invalid="skip").count() == 0
 
 
-def test_tree_reduction_of_task_sums(spark, monkeypatch):
+def test_task_sums_do_not_depend_on_arrival_order(spark, monkeypatch):
     import pickle
 
     import farelab.models.trainer as TR
 
-    parts = [{"a": np.array([float(i)]), "b": np.arange(3.0) * i} for i in range(9)]
-    blobs = spark.createDataFrame([(pickle.dumps(p),) for p in parts], "sums binary").repartition(9)
-    monkeypatch.setattr(TR, "FANIN", 2)
-    total = TR.reduce_sums(blobs, 9)
-    assert total["a"][0] == sum(range(9))
-    np.testing.assert_allclose(total["b"], np.arange(3.0) * sum(range(9)))
+    rng = np.random.default_rng(3)
+    parts = [(i, pickle.dumps({"a": rng.standard_normal(50) * 10.0 ** rng.integers(-8, 8)})) for i in range(40)]
+    monkeypatch.setattr(TR, "FANIN", 3)
+    totals = []
+    for seed in range(3):
+        shuffled = [parts[i] for i in np.random.default_rng(seed).permutation(len(parts))]
+        blobs = spark.createDataFrame(shuffled, TR.SUMS_SCHEMA).repartition(5)
+        totals.append(TR.reduce_sums(blobs, len(parts))["a"])
+    assert np.array_equal(totals[0], totals[1]) and np.array_equal(totals[0], totals[2])
+    np.testing.assert_allclose(totals[0], sum(pickle.loads(blob)["a"] for _, blob in parts), rtol=1e-9)
+
+
+def test_training_goes_on_from_a_saved_network(spark):
+    df = training_frame(spark, n=200)
+    cfg = small_config(epochs=30, lr=0.05, dropout=0.0)
+    first = FareNetwork(cfg).fit(df)
+    second = FareNetwork(cfg).fit(df, start=first)
+    # Its first epoch stands where the first training ended.
+    assert second.history[0][1] < first.history[5][1]
+    assert second.history[-1][1] < first.history[-1][1]
+    with pytest.raises(ValueError, match="shape"):
+        FareNetwork(small_config(layers=[3])).fit(df, start=first)
+
+
+def test_training_with_unseen_codes(spark):
+    df = training_frame(spark, n=60)
+    unseen = df.withColumn("codes", F.when(F.col("trip_id") < 10, F.array(F.lit(-1), F.lit(0), F.lit(9)).cast("array<bigint>")).otherwise(F.col("codes")))
+    cfg = small_config(epochs=2)
+    with pytest.raises(ValueError, match="categories"):
+        FareNetwork(cfg).fit(unseen)
+    skipped = FareNetwork(cfg).fit(unseen, handle_invalid="skip")
+    expected = FareNetwork(cfg).fit(df.where("trip_id >= 10"))
+    assert skipped.history == expected.history
+    assert np.isfinite(FareNetwork(cfg).fit(unseen, handle_invalid="keep").history[-1][1])
+
+
+def test_equal_rows_get_equal_predictions():
+    cfg = N.NetworkConfig(embedding_sizes=[(24, 12), (2, 1), (7, 4)])
+    p = {k: np.random.default_rng(5).standard_normal(v.shape) for k, v in N.init_params(cfg).items()}
+    running = {"mean_num": np.zeros(6), "var_num": np.ones(6)}
+    for j, units in enumerate(cfg.layers):
+        running |= {f"mean_{j}": np.zeros(units), f"var_{j}": np.ones(units)}
+    for n in (1, 2, 7, 1023, 1025, 3001):
+        scores = N.predict(p, cfg, running, np.tile([[5, 1, 3]], (n, 1)), np.tile([[0.1, -0.7, 1.3, 0.01, 2.0, 5.5]], (n, 1)))
+        if n == 1:
+            single = scores[0]
+        assert (scores == single).all()

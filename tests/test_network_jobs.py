@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from farelab.models.store import SignatureError
+from farelab.plans import features as PF
 from farelab.plans import network as PN
 from farelab.session import fresh_dir
 from farelab.sources.tables import TRIPS, read_trips
@@ -21,8 +23,47 @@ def test_saved_network_scores_raw_trips(spark, small_tables, monkeypatch):
     trips = read_trips(spark, small_tables).limit(5)
     blank = trips.withColumn("pickup_latitude", F.lit(None).cast("double"))
     assert [r.prediction for r in PN.score_raw_trips(spark, blank, uri).collect()] == [None] * 5
-    with pytest.raises(TypeError, match="fare_amount"):
-        PN.score_raw_trips(spark, trips.withColumn("fare_amount", F.col("fare_amount").cast("string")), uri)
+    assert [r.prediction for r in PN.score_raw_trips(spark, trips.withColumn("pickup_latitude", F.lit(float("inf"))), uri).collect()] == [None] * 5
+    priced = {r.trip_id: r.prediction for r in PN.score_raw_trips(spark, trips.drop("fare_amount"), uri).collect()}
+    assert priced == {r.trip_id: r.prediction for r in PN.score_raw_trips(spark, trips, uri).collect()}
+    with pytest.raises(SignatureError, match="passenger_count"):
+        PN.score_raw_trips(spark, trips.withColumn("passenger_count", F.col("passenger_count").cast("string")), uri)
+    with pytest.raises(SignatureError, match="dropoff_latitude"):
+        PN.score_raw_trips(spark, trips.drop("dropoff_latitude"), uri)
+
+
+def test_refreshed_network_follows_a_fare_rise(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(PN, "EPOCHS", 60)
+    monkeypatch.setattr(PN, "LEARNING_RATE", 0.02)
+    late = F.col("pickup_datetime") >= F.lit(PN.FARE_RISE).cast("timestamp_ntz")
+    raised = read_trips(spark, small_tables).withColumn("fare_amount", F.when(late, F.col("fare_amount") * 2 + 10).otherwise(F.col("fare_amount")))
+    tables = fresh_dir(spark, "test_refresh")
+    # No trip before the rise starts in this hour, so the saved vocabulary lacks it.
+    raised.where(late | (F.hour("pickup_datetime") != 20)).write.parquet(f"{tables}/{TRIPS}.parquet")
+    (row,) = PN.refresh_fare_network(spark, tables).collect()
+    later = PN.split_clean_trips(spark, tables).where(late)
+    unseen = F.hour("pickup_datetime") == 20
+    assert row.trained == later.where(~unseen & (F.col("split") == "train")).count()
+    assert row.tested == later.where(~unseen & (F.col("split") == "test")).count()
+    assert row.skipped == later.where(unseen).count() > 0
+    assert row.rmse_after < row.rmse_before
+    with pytest.raises(ValueError, match="categories"):
+        PN.refresh_fare_network(spark, tables, handle_invalid="error")
+
+
+def test_refresh_without_earlier_trips(spark, small_tables):
+    tables = fresh_dir(spark, "test_refresh_late")
+    read_trips(spark, small_tables).where(F.year("pickup_datetime") > 2013).write.parquet(f"{tables}/{TRIPS}.parquet")
+    (row,) = PN.refresh_fare_network(spark, tables).collect()
+    assert (row.trained, row.tested, row.rmse_before, row.rmse_after) == (0, 0, None, None) and row.skipped > 0
+
+
+def test_prepared_trips_equal_packed_features(spark, small_tables):
+    prepared = PF.prepare_new_trips(spark, small_tables)
+    packed = {r.trip_id: r.features for r in PF.pack_features(spark, small_tables).collect()}
+    rows = prepared.collect()
+    assert len(rows) == read_trips(spark, small_tables).count()
+    assert {r.trip_id: r.features for r in rows if r.trip_id in packed} == packed
 
 
 def test_in_sample_training_knows_categories_of_test_rows(spark, small_tables, monkeypatch):
