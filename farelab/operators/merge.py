@@ -1,6 +1,6 @@
 """Keyed upserts into a Parquet table whose partitions keep each batch's work local.
 
-A record keeps its partition value for life (a trip's pickup date), so a batch only
+A record keeps its partition value for life (a trip's pickup month), so a batch only
 concerns the partitions it has rows for. Those are rewritten; all other files stay.
 """
 
@@ -24,4 +24,6 @@ def upsert_partitions(rows: DataFrame, path: str, key: str, partition: str) -> N
     old = read_written(spark, path, rows.schema).join(rows.select(partition).distinct(), partition, "left_semi")
     kept = old.join(rows.select(key), key, "left_anti").select(*rows.columns)
     merged = materialize(kept.unionByName(rows))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    # Dealt by range, a partition's rows lie in few tasks, and so in few files, and a large one in several.
+    dealt = merged.repartitionByRange(partition, key)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)

@@ -108,9 +108,9 @@ def upsert_trip_features(table_dir: str, batch: DataFrame, vocab: DataFrame) ->
     The batch's clean rows become feature rows with the given (fixed)
     vocabulary and the seeded hash split, which depends only on trip_id, so it
     is the same whatever batch a trip arrives in. New trips are inserted and
-    re-delivered ones replaced. The table is partitioned by pickup date, and
-    only the dates in the batch are rewritten.
+    re-delivered ones replaced. The table is partitioned by pickup month, and
+    only the months in the batch are rewritten.
     """
     trips = with_time_parts(with_split(clean_trips(batch)).withColumn("distance_km", trip_distance_km()))
-    dated = trips.withColumn("pickup_date", F.to_date("pickup_datetime"))
-    upsert_partitions(FT.feature_rows(dated, vocab, "trip_id", "pickup_date"), table_dir, "trip_id", "pickup_date")
+    dated = trips.withColumn("pickup_month", F.trunc("pickup_datetime", "month"))
+    upsert_partitions(FT.feature_rows(dated, vocab, "trip_id", "pickup_month"), table_dir, "trip_id", "pickup_month")

@@ -1,8 +1,9 @@
 """Model registry jobs: aliases, promotion, integrity, snapshots, registration and descriptions.
 
-Writes go to a registry store folder holding append-only Parquet tables
-(``registry_versions``, ``registry_alias_events``, ``registry_models``); both
-rows of an alias swap are appended in one write.
+Writes go to a store folder of append-only Parquet tables with the names of the given
+ones. Jobs read both, so any number of them can work on one store. A model or version
+that is written again counts with its latest row (``written_at``); metrics, runs and
+alias events add up. Both rows of an alias swap are appended in one write.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelab.functions.numeric import shortest_repr
 from farelab.models.linear import DivergedError
@@ -36,15 +38,29 @@ VERSION_SCHEMA = (
 )
 EVENT_SCHEMA = "event_id bigint, name string, alias string, version int, set_at timestamp_ntz"
 
+# Tables whose rows jobs update, and the columns that tell which row.
+UPDATED_BY = {VERSIONS: ["name", "version"], MODELS: ["name"]}
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
 def _with_written(spark: SparkSession, tables_dir: str, store: str, name: str) -> DataFrame:
-    """A registry table together with what earlier jobs appended to ``store``."""
+    """A table together with what earlier jobs appended to ``store``; of updated rows the latest."""
     given = _t(spark, tables_dir, name)
-    return given.unionByName(read_written(spark, f"{store}/{name}", given.schema))
+    if name not in UPDATED_BY:
+        return given.unionByName(read_written(spark, f"{store}/{name}", given.schema))
+    keys = UPDATED_BY[name]
+    written = read_written(spark, f"{store}/{name}", T.StructType([*given.schema.fields, T.StructField("written_at", T.TimestampNTZType())]))
+    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*given.columns), "written_at").alias("row")).select("row.*")
+    return given.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
+
+
+def _append(rows: DataFrame, store: str, name: str) -> None:
+    if name in UPDATED_BY:
+        rows = rows.withColumn("written_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz"))
+    rows.write.mode("append").parquet(f"{store}/{name}")
 
 
 def current_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +88,8 @@ def promote_challengers(
     store = store or fresh_dir(spark, "registry_store")
     events = _with_written(spark, tables_dir, store, ALIAS_EVENTS)
     versions = _with_written(spark, tables_dir, store, VERSIONS)
-    decisions = materialize(RA.promote_challengers(events, versions, _t(spark, tables_dir, METRICS), bootstrap))
+    metrics = _with_written(spark, tables_dir, store, METRICS)
+    decisions = materialize(RA.promote_challengers(events, versions, metrics, bootstrap))
     swaps = RA.swap_events(decisions, utc_now(), RA.next_event_id(events))
     swaps.write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
     return decisions
@@ -132,11 +149,11 @@ def registry_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _latest_run(spark: SparkSession, tables_dir: str):
-    exp = TR.latest_experiment(_t(spark, tables_dir, EXPERIMENTS), FARE_EXPERIMENT_PREFIX).first()
+def _latest_run(spark: SparkSession, tables_dir: str, store: str):
+    exp = TR.latest_experiment(_with_written(spark, tables_dir, store, EXPERIMENTS), FARE_EXPERIMENT_PREFIX).first()
     if exp is None:
         return None, None
-    runs = _t(spark, tables_dir, RUNS).where(F.col("experiment_id") == exp["experiment_id"])
+    runs = _with_written(spark, tables_dir, store, RUNS).where(F.col("experiment_id") == exp["experiment_id"])
     run = TR.latest_runs(runs).first()
     return exp["experiment_id"], (run["run_id"] if run else None)
 
@@ -153,15 +170,13 @@ def register_latest_run(spark: SparkSession, tables_dir: str, store: str | None
     """
     store = store or fresh_dir(spark, "registry_store")
     schema = "name string, version int, run_id string, source string, status string"
-    _, run_id = _latest_run(spark, tables_dir)
+    _, run_id = _latest_run(spark, tables_dir, store)
     if run_id is None:
         return spark.createDataFrame([], schema)
     version = _next_version(_with_written(spark, tables_dir, store, VERSIONS), FARE_MODEL)
     now = utc_now()
     source = f"runs:/{run_id}/model"
-    spark.createDataFrame([(FARE_MODEL, version, run_id, source, "READY", None, now)], VERSION_SCHEMA).write.mode(
-        "append"
-    ).parquet(f"{store}/{VERSIONS}")
+    _append(spark.createDataFrame([(FARE_MODEL, version, run_id, source, "READY", None, now)], VERSION_SCHEMA), store, VERSIONS)
     set_alias(spark, tables_dir, store, FARE_MODEL, RA.CHALLENGER, version)
     return spark.createDataFrame([(FARE_MODEL, version, run_id, source, "READY")], schema)
 
@@ -169,9 +184,10 @@ def register_latest_run(spark: SparkSession, tables_dir: str, store: str | None
 def describe_models(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Upsert the fare model's description by name, keeping every other model unchanged."""
     store = store or fresh_dir(spark, "registry_store")
-    out = RA.upsert_model_description(_t(spark, tables_dir, MODELS), FARE_MODEL, FARE_MODEL_DESCRIPTION, utc_now())
-    out.write.mode("overwrite").parquet(f"{store}/{MODELS}")
-    return spark.read.parquet(f"{store}/{MODELS}")
+    models = _with_written(spark, tables_dir, store, MODELS)
+    out = materialize(RA.upsert_model_description(models, FARE_MODEL, FARE_MODEL_DESCRIPTION, utc_now()))
+    _append(out.where(F.col("name") == FARE_MODEL), store, MODELS)
+    return out
 
 
 def version_description(r2: str = "r2_train", old: str = "description") -> F.Column:
@@ -181,15 +197,15 @@ def version_description(r2: str = "r2_train", old: str = "description") -> F.Col
 
 
 def describe_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Set every version's description to state its run's train R-squared; write the updated versions."""
+    """Set every version's description to state its run's train R-squared; append the versions that changed."""
     store = store or fresh_dir(spark, "registry_store")
-    versions = _t(spark, tables_dir, VERSIONS)
-    r2 = TR.current_metrics(_t(spark, tables_dir, METRICS), [RA.SELECTION_METRIC]).select(
-        "run_id", F.col("value").alias("r2_train")
-    )
-    updated = versions.join(r2, "run_id", "left").withColumn("description", version_description())
-    updated.select(*versions.columns).write.mode("overwrite").parquet(f"{store}/{VERSIONS}")
-    return spark.read.parquet(f"{store}/{VERSIONS}").select("name", "version", "run_id", "description")
+    versions = _with_written(spark, tables_dir, store, VERSIONS)
+    r2 = TR.current_metrics(_with_written(spark, tables_dir, store, METRICS), [RA.SELECTION_METRIC])
+    known = versions.join(r2.select("run_id", F.col("value").alias("r2_train")), "run_id", "left")
+    described = materialize(known.withColumns({"before": F.col("description"), "description": version_description()}))
+    changed = described.where(~F.col("before").eqNullSafe(F.col("description")))
+    _append(changed.select(*versions.columns), store, VERSIONS)
+    return described.select("name", "version", "run_id", "description")
 
 
 def champion_challenger_cycle(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -204,12 +220,12 @@ def champion_challenger_cycle(spark: SparkSession, tables_dir: str, store: str |
         "experiment_id bigint, run_id string, version int, champion_before int, decision string, "
         "champion_after int, challenger_after int"
     )
-    eid, run_id = _latest_run(spark, tables_dir)
+    eid, run_id = _latest_run(spark, tables_dir, store)
     if run_id is None:
         return spark.createDataFrame([], schema)
     versions = _with_written(spark, tables_dir, store, VERSIONS)
     events = _with_written(spark, tables_dir, store, ALIAS_EVENTS)
-    metrics = _t(spark, tables_dir, METRICS)
+    metrics = _with_written(spark, tables_dir, store, METRICS)
     version = _next_version(versions, FARE_MODEL)
     champ = (
         RA.current_aliases(events, versions)
@@ -242,9 +258,8 @@ def champion_challenger_cycle(spark: SparkSession, tables_dir: str, store: str |
     description = None
     if new_r2 is not None:
         description = case.select(F.concat(F.lit(VERSION_DESCRIPTION_PREFIX), shortest_repr("challenger_r2"))).first()[0]
-    spark.createDataFrame(
-        [(FARE_MODEL, version, run_id, f"runs:/{run_id}/model", "READY", description, now)], VERSION_SCHEMA
-    ).write.mode("append").parquet(f"{store}/{VERSIONS}")
+    row = (FARE_MODEL, version, run_id, f"runs:/{run_id}/model", "READY", description, now)
+    _append(spark.createDataFrame([row], VERSION_SCHEMA), store, VERSIONS)
     next_id = RA.next_event_id(events)
     new_events = [(next_id, FARE_MODEL, RA.CHALLENGER, version, now)]
     spark.createDataFrame(new_events, EVENT_SCHEMA).write.mode("append").parquet(f"{store}/{ALIAS_EVENTS}")
@@ -295,7 +310,7 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, store: str | None
 
     now = utc_now()
     row = (FARE_MODEL, version, run_id, f"runs:/{run_id}/model", "READY", description, now)
-    spark.createDataFrame([row], VERSION_SCHEMA).write.mode("append").parquet(f"{store}/{VERSIONS}")
+    _append(spark.createDataFrame([row], VERSION_SCHEMA), store, VERSIONS)
     new_events = [(next_id, FARE_MODEL, RA.CHALLENGER, version, now)]
     later = now + dt.timedelta(milliseconds=1)
     champion_after, challenger_after = before, version

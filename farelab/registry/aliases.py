@@ -83,7 +83,7 @@ def _r2_of_versions(versions: DataFrame, metrics: DataFrame) -> DataFrame:
 def promote_challengers(events: DataFrame, versions: DataFrame, metrics: DataFrame, bootstrap: bool = False) -> DataFrame:
     """Per model with a current Challenger: the decision and the aliases that result.
 
-    ``bootstrap`` makes the Challenger of a model without a Champion its first one.
+    ``bootstrap`` makes the Challenger of a model without a Champion its first one; it keeps its alias.
     """
     cur = current_aliases(events, versions)
     r2 = _r2_of_versions(versions, metrics)
@@ -104,7 +104,8 @@ def promote_challengers(events: DataFrame, versions: DataFrame, metrics: DataFra
         "challenger_r2",
         "decision",
         F.when(d == "no_champion", F.lit(None).cast("int")).when(d == "promote", F.col("challenger")).otherwise(F.col("champion")).alias("champion_after"),
-        F.when(d == "promote", F.col("champion")).otherwise(F.col("challenger")).alias("challenger_after"),
+        # A first Champion displaces nobody, so it stays Challenger too.
+        F.when(d == "promote", F.coalesce("champion", "challenger")).otherwise(F.col("challenger")).alias("challenger_after"),
     )
 
 

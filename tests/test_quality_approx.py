@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from farelab.operators.quality import reason_expr, valid_expr
+from farelab.operators.quality import clean_trips, reason_expr, valid_expr
 from farelab.plans import approx
 from farelab.plans.common import load_clean_trips
 from farelab.functions.timeparts import with_time_parts
@@ -39,7 +39,7 @@ def test_approx_quantiles_within_rank_error(spark, small_tables):
 
 def test_approx_distinct_taxis_within_bounds(spark, small_tables):
     got = {r.day: r for r in approx.approx_distinct_taxis(spark, small_tables).collect()}
-    clean = load_clean_trips(spark, small_tables).withColumn("day", F.to_date("pickup_datetime"))
+    clean = clean_trips(read_trips(spark, small_tables)).withColumn("day", F.to_date("pickup_datetime"))
     exact = {r.day: (r.n, r.d) for r in clean.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("medallion").alias("d")).collect()}
     assert set(got) == set(exact)
     for day, (n, d) in exact.items():

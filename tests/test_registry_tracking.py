@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelab.plans import registry as PR
 from farelab.registry import aliases as RA
@@ -112,7 +113,7 @@ def test_best_runs_by_metric(spark):
 
 def test_bootstrap_appoints_the_first_champion(spark):
     r = RA.promote_challengers(*_registry(spark, 0.9, 0.8, with_champion=False), bootstrap=True).first()
-    assert (r.decision, r.champion_after, r.challenger_after) == ("promote", 2, None)
+    assert (r.decision, r.champion_after, r.challenger_after) == ("promote", 2, 2)
 
 
 def test_registering_builds_on_earlier_writes(spark, small_tables):
@@ -126,3 +127,26 @@ def test_registering_builds_on_earlier_writes(spark, small_tables):
     assert len({e.event_id for e in events}) == 4
     with pytest.raises(ValueError):
         PR.set_alias(spark, small_tables, store, PR.FARE_MODEL, "Staging", second + 1)
+
+
+def test_jobs_share_one_store(spark, small_tables):
+    store = fresh_dir(spark, "test_shared_store")
+    given = {(r.name, r.version): r.run_id for r in spark.read.parquet(f"{small_tables}/registry_versions.parquet").collect()}
+    registered = PR.register_latest_run(spark, small_tables, store).first()
+    trained = [PR.retrain_and_promote(spark, small_tables, store).first() for _ in range(2)]
+    for _ in range(2):
+        described = {(r.name, r.version): r for r in PR.describe_versions(spark, small_tables, store).collect()}
+    added = [registered.version, *(t.version for t in trained)]
+    assert added == list(range(added[0], added[0] + 3))
+    assert set(described) == set(given) | {(PR.FARE_MODEL, v) for v in added}
+    assert {k: r.run_id for k, r in described.items() if k in given} == given
+    assert described[PR.FARE_MODEL, added[-1]].description.endswith(str(trained[-1].r2_train))
+
+    # The Champion's metric lies in the store, so the next decision can use it.
+    PR.set_alias(spark, small_tables, store, PR.FARE_MODEL, RA.CHALLENGER, added[1])
+    for _ in range(2):
+        decided = {r.name: r for r in PR.promote_challengers(spark, small_tables, store).collect()}[PR.FARE_MODEL]
+        assert decided.champion_r2 is not None and decided.decision in ("keep", "promote")
+    PR.describe_models(spark, small_tables, store)
+    models = PR.describe_models(spark, small_tables, store).where(F.col("name") == PR.FARE_MODEL).collect()
+    assert [m.description for m in models] == [PR.FARE_MODEL_DESCRIPTION]
