@@ -4,13 +4,14 @@
 that works on all documents the steps before it kept. ``run`` applies them to the
 documents table and writes every step's result as Parquet before the next one reads it.
 
-Decisions return to documents by a row id that each step stores with its input, as a
-``doc_id`` may be missing or repeated.
+Decisions return to documents by a row id, as a ``doc_id`` may be missing or repeated.
+The id is the row's place in its Parquet file, so documents must come straight from
+Parquet files, and no step has to store a numbered copy of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelab.llm.decontamination import benchmark_overlap
@@ -22,19 +23,28 @@ from farelab.session import fresh_dir, write_table
 from farelab.sources.tables import read_table
 
 
+# Documents must not have columns whose names begin like this.
+ROW = "_row_of_file"
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``_row``, stored so that it stays the same."""
-    return write_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """The documents with a unique number, the same in every scan: that of their file and their place in it."""
+    path, at, number = (f"{ROW}_{part}" for part in ("path", "at", "number"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(at))
+    files = placed.select(path).distinct().withColumn(number, F.row_number().over(Window.orderBy(path)).cast("bigint"))
+    # One row per file, a list that Spark's driver holds for every scan.
+    numbered = placed.join(F.broadcast(write_table(files, "files")), path)
+    return numbered.withColumn(ROW, F.shiftleft(number, 40) + F.col(at)).drop(path, at, number)
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """Numbered documents under their row id, for operators that return a decision per ``doc_id``."""
-    return docs.withColumn("doc_id", F.col("_row"))
+    return docs.withColumn("doc_id", F.col(ROW))
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Numbered documents whose row id is the ``doc_id`` of a chosen row."""
-    return docs.join(chosen.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
+    return docs.join(chosen.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,14 +59,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Of rows that repeat a ``doc_id`` one goes on. First is the smallest ``doc_id``; documents without one come last.
     """
     docs = _numbered(docs)
-    rows = docs.select("doc_id", "_row")
-    delivered = rows.groupBy("doc_id").agg(F.min("_row").alias("first"), F.count("*").alias("n")).where("doc_id is not null and n > 1")
-    again = write_table(rows.join(delivered, "doc_id").where("_row > first").select("_row"), "repeated-rows")
-    docs = docs.join(again, "_row", "left_anti")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicate_groups(_by_row(docs), shingle_words=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
-    first = docs.select("_row", place.alias("place")).join(groups, "_row").groupBy("component_id").agg(F.min("place").alias("place"))
-    return _only(docs, first.select(F.col("place._row").alias("doc_id")))
+    rows = docs.select("doc_id", ROW)
+    delivered = rows.groupBy("doc_id").agg(F.min(ROW).alias("first"), F.count("*").alias("n")).where("doc_id is not null and n > 1")
+    again = write_table(rows.join(delivered, "doc_id").where(F.col(ROW) > F.col("first")).select(ROW), "repeated-rows")
+    docs = docs.join(again, ROW, "left_anti")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = near_duplicate_groups(_by_row(docs), shingle_words=5, percent=80).select(F.col("doc_id").alias(ROW), "component_id")
+    first = docs.select(ROW, place.alias("place")).join(groups, ROW).groupBy("component_id").agg(F.min("place").alias("place"))
+    return _only(docs, first.select(F.col("place")[ROW].alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -72,10 +82,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     Documents stay whole: one that the budget cuts is in if at least half of it fits.
     """
     columns, docs = docs.columns, _numbered(docs)
-    named = docs.withColumn("doc_id", F.coalesce("doc_id", "_row"))
-    mixed = mix_sources(named, weights=[5, 2, 1], share=1.5, most=2.0, carry=["_row"]).where("size > 0")
-    copies = mixed.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", ROW))
+    mixed = mix_sources(named, weights=[5, 2, 1], share=1.5, most=2.0, carry=[ROW]).where("size > 0")
+    copies = mixed.select(ROW, F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
+    repeated = docs.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*columns)
 
 
