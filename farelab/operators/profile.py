@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from farelab.functions.geo import grid_cell
 
+CELLS_PER_DEGREE = 100
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column in table order: position, name, type, non-null count and row count.
@@ -20,11 +22,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
     A single pass: ``count(c)`` for every column next to ``count(*)``, then
     unpivoted. NaN counts as a value.
     """
-    fields = df.schema.fields
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(f"`{f.name}`")).alias(f"_nn{i}") for i, f in enumerate(fields)],
-    )
+    return profile_rows(df.agg(*column_counts(df)), df)
+
+
+def column_counts(df: DataFrame) -> list[Column]:
+    """Aggregates that :func:`profile_rows` needs, to be taken along with others in one pass."""
+    return [F.count(F.lit(1)).alias("_rows"), *(F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(df.columns))]
+
+
+def profile_rows(counts: DataFrame, df: DataFrame) -> DataFrame:
+    """The column profile of ``df`` from the row that holds its :func:`column_counts`."""
     entries = F.array(
         *[
             F.struct(
@@ -33,7 +40,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 F.lit(f.dataType.simpleString()).alias("dtype"),
                 F.col(f"_nn{i}").alias("non_null"),
             )
-            for i, f in enumerate(fields)
+            for i, f in enumerate(df.schema.fields)
         ]
     )
     return counts.select(F.explode(entries).alias("e"), "_rows").select(
@@ -45,7 +52,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _bin_of(v: Column, lo: Column, width: Column, bins: int) -> Column:
+def bin_of(v: Column, lo: Column, width: Column, bins: int) -> Column:
+    """Number of the equal-width bin that holds a value; the maximum falls in the last bin."""
     raw = F.floor((v - lo) / width) + 1
     return F.when(width == 0, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
 
@@ -71,7 +79,7 @@ def equal_width_bins(
         F.col("_n") > 0
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     binned = vals.crossJoin(F.broadcast(stats)).withColumn(
-        "bin", _bin_of(F.col("_v"), F.col("_lo"), F.col("_w"), bins)
+        "bin", bin_of(F.col("_v"), F.col("_lo"), F.col("_w"), bins)
     )
     aggs = [F.count(F.lit(1)).alias("count")] + [c.alias(n) for n, c in (extra or {}).items()]
     counts = binned.groupBy("bin").agg(*aggs)
@@ -95,28 +103,34 @@ def equal_width_bins(
     )
 
 
-def centroid(df: DataFrame, lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> DataFrame:
-    """Mean latitude and longitude, each over its own non-null values; ``n`` rows with both."""
+def centroid(df: DataFrame) -> DataFrame:
+    """Mean pickup latitude and longitude, each over its own non-null values; ``n`` rows with both."""
+    return df.agg(*centroid_columns())
+
+
+def centroid_columns(lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> list[Column]:
+    """The aggregates of a centroid: ``lat``, ``lon`` and ``n``."""
     both = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    return df.agg(
-        F.avg(lat).alias("lat"),
-        F.avg(lon).alias("lon"),
-        F.count(F.when(both, F.lit(1))).cast("bigint").alias("n"),
-    )
+    return [F.avg(lat).alias("lat"), F.avg(lon).alias("lon"), F.count(F.when(both, F.lit(1))).cast("bigint").alias("n")]
 
 
 def density_grid(
-    df: DataFrame, lat: str = "pickup_latitude", lon: str = "pickup_longitude", cells_per_degree: int = 100
+    df: DataFrame, lat: str = "pickup_latitude", lon: str = "pickup_longitude", cells_per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
     """Point counts per grid cell of ``1 / cells_per_degree`` degrees; empty cells absent."""
-    return (
+    counts = (
         df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
         .select(grid_cell(lat, cells_per_degree).alias("cell_y"), grid_cell(lon, cells_per_degree).alias("cell_x"))
         .groupBy("cell_y", "cell_x")
         .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("lat_lo", F.col("cell_y") / F.lit(float(cells_per_degree)))
-        .withColumn("lon_lo", F.col("cell_x") / F.lit(float(cells_per_degree)))
     )
+    return with_cell_corner(counts, cells_per_degree)
+
+
+def with_cell_corner(cells: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+    """Add the degrees of each cell's lower corner."""
+    corner = {"lat_lo": F.col("cell_y") / float(cells_per_degree), "lon_lo": F.col("cell_x") / float(cells_per_degree)}
+    return cells.withColumns(corner)
 
 
 def head_rows(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_rows, duck
 from farelab.plans import approx, cleaning, explore, features, linear, registry, tracking
 from farelab.plans.reference_sql import BY_QUERY
+from farelab.sources.tables import read_trips
 
 JOBS = {
     **{n: getattr(explore, n) for n in [
@@ -53,3 +54,10 @@ def test_exploration_report_tables_match_their_queries(spark, odd_tables):
     assert_same_rows(profile, con, SQL["profile_columns"])
     for name in ["fare_histogram", "log_fare_histogram", "pickup_centroid", "pickup_density_grid", "distance_fare_bins"]:
         assert_same_rows(spark.read.parquet(f"{out}/{name}"), con, SQL[name])
+
+
+def test_summaries_share_one_scan(spark, small_tables):
+    trips = read_trips(spark, small_tables)
+    edges = [f"0D AS {name}_{end}" for name in explore.histograms() for end in ("lo", "hi")]
+    plan = explore.trip_counts(trips, spark.range(1).selectExpr(*edges))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
