@@ -15,13 +15,19 @@ History row ``i`` holds the state before update ``i``; the final model is one
 step past the last history row. Because the moments are additive, fits on
 unions of groups (cross-validation folds) come from per-group sums without
 touching the rows again.
+
+With several features the same holds for the matrix of the means of all products of
+two columns: :func:`second_moments` takes it in one aggregate, and
+:func:`descend_features` runs any number of epochs on it.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,3 +153,35 @@ def combine(moments: list[dict]) -> dict:
         for k in MOMENT_KEYS:
             out[k] += m[k] or 0
     return out
+
+
+def second_moments(df: DataFrame, features: list[Column], label: Column) -> np.ndarray | None:
+    """Mean products of every two among a constant 1, the features and the label; None without rows."""
+    terms = [F.lit(1.0), *features, label]
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    row = df.agg(F.count("*").alias("n"), *(F.avg(terms[i] * terms[j]).alias(f"m{i}_{j}") for i, j in pairs)).first()
+    if not row["n"]:
+        return None
+    moments = np.zeros((len(terms), len(terms)))
+    for i, j in pairs:
+        moments[i, j] = moments[j, i] = row[f"m{i}_{j}"]
+    return moments
+
+
+def descend_features(moments: np.ndarray, lr: float = DEFAULT_LR, epochs: int = DEFAULT_EPOCHS, without: int | None = None) -> np.ndarray:
+    """Bias and one weight per feature after ``epochs`` full-batch steps from zero.
+
+    ``without`` is the position of a feature to leave out; its weight stays 0.
+    Raises :class:`DivergedError` when the weights stop being finite.
+    """
+    used = np.ones(len(moments) - 1)
+    if without is not None:
+        used[without + 1] = 0
+    products, targets = moments[:-1, :-1], moments[:-1, -1]
+    weights = np.zeros(len(used))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for _ in range(epochs):
+            weights = weights - 2 * lr * (products @ weights - targets) * used
+    if not np.isfinite(weights).all():
+        raise DivergedError("weights are not finite after the last step")
+    return weights

@@ -45,6 +45,23 @@ def column_signature(df: DataFrame, side: str) -> list:
     return [(side, i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
 
 
+def array_signature(df: DataFrame, column: str, name: str) -> DataFrame:
+    """One row describing an array column: element type, common width (null if lengths differ), nulls and rows."""
+    size = F.size(column)
+    return df.agg(
+        F.min(size).alias("least"),
+        F.max(size).alias("most"),
+        F.max(F.exists(column, lambda e: e.isNull())).alias("nulls"),
+        F.count("*").alias("rows"),
+    ).select(
+        F.lit(name).alias("name"),
+        F.lit(df.schema[column].dataType.elementType.simpleString()).alias("dtype"),
+        F.when(F.col("least") == F.col("most"), F.col("least")).alias("width"),
+        F.coalesce("nulls", F.lit(False)).alias("has_nulls"),
+        "rows",
+    )
+
+
 def read_signature(spark: SparkSession, uri: str) -> list:
     rows = spark.read.parquet(f"{uri}/signature").collect()
     return sorted((r["side"], r["position"], r["name"], r["dtype"]) for r in rows)

@@ -120,12 +120,12 @@ def unpack(features: str | Column = "features", n_cat: int = 3) -> tuple[Column,
 
 def numeric_stats(df: DataFrame, width: int, numerics: str = "numerics") -> DataFrame:
     """One row: ``means`` and ``variances`` (population) of each array position."""
-    aggs = []
-    for j in range(width):
-        aggs += [F.avg(F.col(numerics)[j]).alias(f"m{j}"), F.var_pop(F.col(numerics)[j]).alias(f"v{j}")]
-    return df.agg(*aggs).select(
-        F.array(*[F.col(f"m{j}") for j in range(width)]).alias("means"),
-        F.array(*[F.col(f"v{j}") for j in range(width)]).alias("variances"),
+    values = [F.col(numerics)[j] for j in range(width)]
+    # The mean of a constant may be a rounding error off; its value is exact.
+    constant = [F.min(v) == F.max(v) for v in values]
+    return df.agg(
+        F.array(*(F.when(c, F.min(v)).otherwise(F.avg(v)) for c, v in zip(constant, values))).alias("means"),
+        F.array(*(F.when(c, 0.0).otherwise(F.var_pop(v)) for c, v in zip(constant, values))).alias("variances"),
     )
 
 

@@ -93,13 +93,21 @@ def unpack_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_features(spark, tables_dir).select("trip_id", codes.alias("codes"), numerics.alias("numerics"))
 
 
+def normalized_trips(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """``(trip_id, split, label, numerics, normalized)`` of clean trips, standardised with the train rows' statistics.
+
+    The trips are cleaned once. The means and variances are stored with the model.
+    """
+    numerics = F.array(*(F.col(c).cast("double") for c in FT.NUMERIC)).alias("numerics")
+    trips = materialize(split_clean_trips(spark, tables_dir).select("trip_id", "split", F.col(FT.LABEL).cast("double").alias("label"), numerics))
+    stats_path = (model_dir or fresh_dir(spark, "normalize_numerics") + "/model") + "/numeric_stats"
+    FT.numeric_stats(trips.where(F.col("split") == "train"), len(FT.NUMERIC)).write.mode("overwrite").parquet(stats_path)
+    return FT.normalize(trips, spark.read.parquet(stats_path))
+
+
 def normalize_numerics(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Standardise the six numerics with train means and population variances (+1e-5); stores the stats."""
-    feats, _ = features_and_vocabulary(spark, tables_dir)
-    stats_path = (model_dir or fresh_dir(spark, "normalize_numerics") + "/model") + "/numeric_stats"
-    FT.numeric_stats(feats.where(F.col("split") == "train"), len(FT.NUMERIC)).write.mode("overwrite").parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
-    return FT.normalize(feats, stats).select("trip_id", "split", "normalized")
+    return normalized_trips(spark, tables_dir, model_dir).select("trip_id", "split", "normalized")
 
 
 def upsert_trip_features(table_dir: str, batch: DataFrame, vocab: DataFrame) -> None:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from farelab.functions.numeric import hash32
 from farelab.models import linear as L
 from farelab.models.least_squares import fit_least_squares
-from farelab.models.store import load_linear_model, save_linear_model as store_linear_model
+from farelab.models.store import array_signature, load_linear_model, save_linear_model as store_linear_model
 from farelab.operators.metrics import metric_columns, regression_metrics
 from farelab.operators.features import NUMERIC
 from farelab.operators.profile import head_rows
 from farelab.plans.common import FARE_EXPERIMENT_PREFIX, distance_fare_frame, split_clean_trips
-from farelab.plans.features import features_and_vocabulary, pack_features, train_vocabulary, trip_frame
-from farelab.session import fresh_dir
+from farelab.plans.features import features_and_vocabulary, normalized_trips, pack_features, train_vocabulary, trip_frame
+from farelab.session import fresh_dir, materialize
 from farelab.sources.tables import EXPERIMENTS, read_table
 from farelab.tracking.logging import create_experiment, log_runs
 from farelab.tracking.runs import latest_experiment
@@ -29,6 +29,8 @@ from farelab.tracking.runs import latest_experiment
 HISTORY_EPOCHS = [0, 1, 2, 3, 49]
 SWEEP_RATES = [0.0001, 0.0005, 0.001, 0.002]
 FOLDS = 5
+# Several features need more steps than one to beat the mean fare.
+EFFECT_RATE, EFFECT_EPOCHS = 0.001, 20_000
 
 
 def fit_on_train(frame: DataFrame, lr: float = L.DEFAULT_LR, epochs: int = L.DEFAULT_EPOCHS) -> L.LinearModel:
@@ -265,22 +267,27 @@ def score_trips_saved_model(spark: SparkSession, tables_dir: str, model_uri: str
 
 def infer_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input and output contract of the fare model from packed feature rows and predictions."""
-    inputs = pack_features(spark, tables_dir).select(F.col("features").alias("arr"))
-    outputs = predict_linear(spark, tables_dir).select(F.array("prediction").alias("arr"))
-    return _describe_arrays(inputs, "inputs").unionByName(_describe_arrays(outputs, "outputs"))
-
-
-def _describe_arrays(df: DataFrame, name: str) -> DataFrame:
-    size = F.size("arr")
-    return df.agg(
-        F.min(size).alias("_min"),
-        F.max(size).alias("_max"),
-        F.max(F.exists("arr", lambda e: e.isNull()).cast("int")).alias("_nulls"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select(
-        F.lit(name).alias("name"),
-        F.lit("double").alias("dtype"),
-        F.when(F.col("_min") == F.col("_max"), F.col("_min")).cast("int").alias("width"),
-        F.coalesce(F.col("_nulls") == 1, F.lit(False)).alias("has_nulls"),
-        F.col("rows").cast("bigint").alias("rows"),
-    )
+    outputs = predict_linear(spark, tables_dir).select(F.array("prediction").alias("predictions"))
+    inputs = array_signature(pack_features(spark, tables_dir), "features", "inputs")
+    return inputs.unionByName(array_signature(outputs, "predictions", "outputs"))
+
+
+def fare_feature_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each numeric feature moves the predicted fare, and what held-out accuracy is without it.
+
+    One model on all features and one without each of them, fitted by gradient descent on
+    standardised train trips. All fits share one pass over the trips, all scores another.
+    Returns ``(feature, weight, r2_all, r2_without)``.
+    """
+    trips = materialize(normalized_trips(spark, tables_dir).select("split", "normalized", "label"))
+    features = [F.col("normalized")[i] for i in range(len(NUMERIC))]
+    moments = L.second_moments(trips.where("split = 'train'"), features, F.col("label"))
+    schema = "feature string, weight double, r2_all double, r2_without double"
+    if moments is None:
+        return spark.createDataFrame([], schema)
+    left_out = [None, *range(len(NUMERIC))]
+    fits = [L.descend_features(moments, EFFECT_RATE, EFFECT_EPOCHS, without).tolist() for without in left_out]
+    scores = [sum((w * x for w, x in zip(fit[1:], features)), F.lit(fit[0])) for fit in fits]
+    r2 = trips.where("split = 'test'").agg(*(metric_columns("label", p)[-1].alias(f"r2_{i}") for i, p in enumerate(scores))).first()
+    rows = [(name, fits[0][i + 1], r2[0], r2[i + 1]) for i, name in enumerate(NUMERIC)]
+    return spark.createDataFrame(rows, schema)

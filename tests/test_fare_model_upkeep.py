@@ -8,8 +8,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from farelab.models.least_squares import fit_least_squares
+from farelab.models.linear import descend_features, second_moments
+from farelab.models.store import array_signature
 from farelab.plans import linear, registry, tracking
 from farelab.session import fresh_dir
+from farelab.sources.tables import read_trips
 
 
 def test_least_squares_matches_a_direct_solution(spark):
@@ -26,6 +29,37 @@ def test_least_squares_matches_a_direct_solution(spark):
     assert len({r.p for r in unseen.select(prediction.alias("p")).collect()}) == 1
 
 
+def test_descent_on_moments_matches_descent_on_rows(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(200, 3)) * [1, 2, 0.5]
+    y = x @ [3, -1, 2] + 4 + rng.normal(size=200)
+    df = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, c double, y double")
+    moments = second_moments(df, [F.col("a"), F.col("b"), F.col("c")], F.col("y"))
+    for without, used in ((None, [1, 1, 1]), (1, [1, 0, 1])):
+        w, b = np.zeros(3), 0.0
+        for _ in range(70):
+            error = x @ w + b - y
+            w, b = w - 0.02 * (error[:, None] * x).mean(axis=0) * used, b - 0.02 * error.mean()
+        np.testing.assert_allclose(descend_features(moments, 0.01, 70, without), [b, *w], rtol=1e-9)
+    assert second_moments(df.limit(0), [F.col("a")], F.col("y")) is None
+
+
+def test_feature_effects(spark, small_tables):
+    trips = read_trips(spark, small_tables).withColumn("passenger_count", F.lit(1))
+    tables = fresh_dir(spark, "test_effects")
+    trips.write.parquet(f"{tables}/fare_trips.parquet")
+    effects = {r.feature: r for r in linear.fare_feature_effects(spark, tables).collect()}
+    assert effects["passenger_count"].weight == 0 and effects["distance_km"].weight > 1
+    assert effects["passenger_count"].r2_without == effects["passenger_count"].r2_all
+    assert effects["distance_km"].r2_without < effects["distance_km"].r2_all - 0.1
+
+
+def test_signature_follows_the_data(spark):
+    df = spark.createDataFrame([([1.0], [1, 2], ["a"]), ([2.0], [3, None], [])], "f array<float>, i array<int>, s array<string>")
+    got = [tuple(array_signature(df, c, c).first()) for c in ("f", "i", "s")]
+    assert got == [("f", "float", 1, False, 2), ("i", "int", 2, True, 2), ("s", "string", None, False, 2)]
+
+
 def test_all_features_beat_the_distance_line(spark, small_tables):
     best = {r.split: r for r in linear.linear_all_features_holdout(spark, small_tables).collect()}
     line = {r.split: r for r in linear.distance_fare_holdout(spark, small_tables).collect()}
