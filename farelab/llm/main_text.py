@@ -6,8 +6,9 @@ length and punctuation per block are fused into one ratio. Ratios are smoothed i
 page order, which carries headings and short items along with the running text
 around them, and paths well below the page's typical text are dropped. Elements
 that never hold article text by their tag are left out before the ratios are taken.
-So are elements with a telling word in their class or id, unless they hold most of the
-page's running text: a wrapper "with-sidebar" is not a sidebar.
+So are menus, forms, headers and the like, and elements with a telling word in their
+class or id, unless they hold most of the page's running text: a wrapper "with-sidebar"
+is not a sidebar, and a form around the whole page holds the article.
 
 Entries of lists and tables are short, so their paths alone say little. A list or table
 stays where the element around it holds chosen running text; one made of links, as menus
@@ -32,9 +33,10 @@ from farelab.sources.tables import read_table
 
 # Elements without article text.
 BOILERPLATE_TAGS = frozenset(
-    "head title script style noscript template svg iframe object canvas nav header footer aside form button select "
-    "textarea menu dialog".split()
+    "head title script style noscript template svg iframe object canvas button select textarea".split()
 )
+# Elements that hold none either, unless a page puts its article inside.
+MARGIN_TAGS = frozenset("nav header footer aside form menu dialog".split())
 # Words of a class or id that mark menus, notices, adverts, forms and reader comments.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -45,7 +47,7 @@ BOILERPLATE_WORDS = frozenset(
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr "
     "html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
-) | BOILERPLATE_TAGS
+) | BOILERPLATE_TAGS | MARGIN_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that starts closes an open one of these inside the same container.
 CLOSES = {
@@ -72,19 +74,28 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_ARTICLE = re.compile(r"/(?:article|main)(?=[/.]|$)")
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？]")
 
 
+class Group(NamedTuple):
+    """An open margin, list or table, known by where its tag ends in the page, and the one around it."""
+
+    at: int
+    around: Group | None
+    homes: tuple[int, ...] = ()  # for lists and tables, the containers next around them
+
+
 class Element(NamedTuple):
-    """An open element; other elements are known by where their tag ends in the page."""
+    """An open element. What lies around it is linked, not copied, so depth costs no memory."""
 
     tag: str = ""
-    path: str = ""
+    path: int = 0  # number of its path of tags and names
     skip: bool = False  # boilerplate by tag
-    named: tuple[int, ...] = ()  # enclosing elements that are named like boilerplate
-    homes: tuple[int, ...] = (0,)  # enclosing containers other than lists and tables
-    lists: tuple[tuple[int, tuple[int, ...]], ...] = ()  # enclosing lists and tables, each with the containers around it
+    article: bool = False  # in an element that marks the article
+    margin: Group | None = None
+    lists: Group | None = None
+    home: int = 0  # next container around it other than lists and tables
+    outer: int = 0  # next one around that
 
 
 class Block(NamedTuple):
@@ -95,14 +106,34 @@ class Block(NamedTuple):
     linked: int
 
     @property
-    def path(self) -> str:
+    def path(self) -> int:
         return self.element.path
 
 
+def _with_inner(own: list[tuple[Group, list[int]]]) -> dict[int, list[int]]:
+    """Sums by group, each with those of the groups inside it."""
+    sums: dict[int, list[int]] = {}
+    groups = {}
+    for group, values in own:
+        sums[group.at] = list(values)
+        while group and group.at not in groups:
+            groups[group.at] = group
+            group = group.around
+    # A group inside another one starts later.
+    for at in sorted(groups, reverse=True):
+        values, around = sums.setdefault(at, [0, 0]), groups[at].around
+        if around:
+            outer = sums.setdefault(around.at, [0, 0])
+            outer[0] += values[0]
+            outer[1] += values[1]
+    return sums
+
+
 def page_blocks(page: str) -> list[Block]:
     """Each block of text outside boilerplate elements, in page order."""
     blocks: list[Block] = []
     stack = [Element()]
+    paths: dict[tuple[int, str], int] = {}
     in_link, linked = False, 0
     pending: list[str] = []
 
@@ -145,47 +176,52 @@ def page_blocks(page: str) -> list[Block]:
         names = " ".join(_NAMES.findall(token["attrs"]))
         words = {w.lower() for w in _WORD.findall(names)}
         around = stack[-1]
-        named, homes, lists = around.named, around.homes, around.lists
-        if tag not in ("html", "body") and words & BOILERPLATE_WORDS:
-            named += (at,)
+        margin, lists, home, outer = around.margin, around.lists, around.home, around.outer
+        beside = tag in MARGIN_TAGS and not (tag == "header" and around.article)
+        if beside or (tag not in ("html", "body") and words & BOILERPLATE_WORDS):
+            margin = Group(at, margin)
         if tag in LISTS:
             # Tables often have a wrapper of their own.
-            lists += ((at, homes[-2:] if tag == "table" else homes[-1:]),)
+            lists = Group(at, lists, (outer, home) if tag == "table" else (home,))
         elif tag in HOMES:
-            homes += (at,)
-        path = f"{around.path}/{tag}{'.' * bool(names)}{names}"
-        stack.append(Element(tag, path, around.skip or tag in BOILERPLATE_TAGS, named, homes, lists))
+            home, outer = at, home
+        path = paths.setdefault((around.path, f"{tag} {names}"), len(paths) + 1)
+        article = around.article or tag in ("article", "main")
+        stack.append(Element(tag, path, around.skip or tag in BOILERPLATE_TAGS, article, margin, lists, home, outer))
     pending.append(page[at:])
     flush()
-    return _without_named(blocks)
+    return _without_margins(blocks)
 
 
-def _without_named(blocks: list[Block]) -> list[Block]:
-    """Leave out elements named like boilerplate that hold no more than half of the running text."""
-    total, inside = 0, {}
-    marked = any(_ARTICLE.search(block.path) for block in blocks)
+def _without_margins(blocks: list[Block]) -> list[Block]:
+    """Leave out margins that hold no more than half of the running text."""
+    total, own = 0, {}
+    marked = any(block.element.article for block in blocks)
     for block in blocks:
         # Where the page marks its article, only that counts as running text.
-        runs = _ARTICLE.search(block.path) if marked else len(_PUNCTUATION.findall(block.text)) > 1
+        runs = block.element.article if marked else len(_PUNCTUATION.findall(block.text)) > 1
         running = len(block.text) if runs else 0
         total += running
-        for element in block.element.named:
-            inside[element] = inside.get(element, 0) + running
-    return [block for block in blocks if all(2 * inside[element] > total for element in block.element.named)]
+        if block.element.margin:
+            own.setdefault(block.element.margin.at, (block.element.margin, [0, 0]))[1][0] += running
+    inside = _with_inner(list(own.values()))
+    # The innermost margin around a block holds the least.
+    return [b for b in blocks if not b.element.margin or 2 * inside[b.element.margin.at][0] > total]
 
 
 def _belonging(blocks: list[Block], running: list[bool]) -> list[bool]:
     """Whether each block is in a list or table whose surrounding element holds running text of its own."""
     spans: dict[int, tuple[int, int]] = {}
-    sizes: dict[int, list[int]] = {}
+    own: dict[int, tuple[Group, list[int]]] = {}
     for i, block in enumerate(blocks):
         if running[i]:
-            home = block.element.homes[-1]
+            home = block.element.home
             spans[home] = (spans.get(home, (i, i))[0], i)
-        for at, _ in block.element.lists:
-            size = sizes.setdefault(at, [0, 0])
+        if block.element.lists:
+            size = own.setdefault(block.element.lists.at, (block.element.lists, [0, 0]))[1]
             size[0] += len(block.text)
             size[1] += block.linked
+    sizes = _with_inner(list(own.values()))
 
     def belongs(i: int, at: int, home: int) -> bool:
         if home not in spans:
@@ -193,7 +229,12 @@ def _belonging(blocks: list[Block], running: list[bool]) -> list[bool]:
         length, linked = sizes[at]
         return 2 * linked <= length or spans[home][0] < i < spans[home][1]
 
-    return [any(belongs(i, at, home) for at, homes in block.element.lists for home in homes) for i, block in enumerate(blocks)]
+    def in_any(i: int, group: Group | None) -> bool:
+        while group and not any(belongs(i, group.at, home) for home in group.homes):
+            group = group.around
+        return group is not None
+
+    return [in_any(i, block.element.lists) for i, block in enumerate(blocks)]
 
 
 def main_text(page: str | None) -> str:
@@ -202,7 +243,7 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     texts = [(block.text, block.path) for block in blocks]
-    sums: dict[str, list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for text, path in texts:
         entry = sums.setdefault(path, [0, 0, 0])
         entry[0] += 1
@@ -215,7 +256,7 @@ def main_text(page: str | None) -> str:
         near = [(w, values[j]) for w, j in zip(SMOOTHING, range(i - half, i + half + 1)) if 0 <= j < len(values)]
         smooth.append(sum(w * v for w, v in near) / sum(w for w, _ in near))
     typical = sum(v * len(text) for v, (text, _) in zip(smooth, texts)) / sum(len(text) for text, _ in texts)
-    totals: dict[str, float] = {}
+    totals: dict[int, float] = {}
     for value, (_, path) in zip(smooth, texts):
         totals[path] = totals.get(path, 0.0) + value
     chosen = {path for path, total in totals.items() if total / sums[path][0] >= LEAST_SHARE * typical}
