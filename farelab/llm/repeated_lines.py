@@ -15,6 +15,8 @@ lines are merged before anything else, so a line that is everywhere is one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from farelab.sources.tables import read_table
 
 LEAST_WORDS = 4
 LEAST_CHARACTERS = 8
+BLOCK = 64
 
 
 def _words() -> Column:
@@ -74,6 +77,32 @@ def _halves(least_words: int) -> Column:
     return F.flatten(F.transform(lengths, both))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(values: Column) -> Column:
+    """Sums of the first 0, 1, 2, ... values. Each step copies the array, so it must be short."""
+    zero = F.array(F.lit(0).cast("bigint"))
+    return F.aggregate(values, zero, lambda seen, v: F.array_append(seen, F.element_at(seen, -1) + v))
+
+
+def _block_sums(values: Column, n: Column) -> Column:
+    """Running sums of every ``BLOCK`` values on their own."""
+    return F.transform(F.sequence(F.lit(0), n - 1, F.lit(BLOCK)), lambda start: _running(F.slice(values, start + 1, F.lit(BLOCK))))
+
+
+def _join_blocks(blocks: Column) -> Column:
+    """One array of running sums from those of the blocks."""
+    before = _running(F.transform(blocks, lambda sums: F.element_at(sums, -1)))
+
+    def lifted(offsets: Column) -> Column:
+        return F.transform(blocks, lambda sums, i: _let(offsets[i], lambda o: F.transform(F.slice(sums, 2, BLOCK), lambda x: x + o)))
+
+    return F.concat(F.array(F.lit(0).cast("bigint")), F.flatten(_let(before, lifted)))
+
+
 def _variants() -> Column:
     """Keys of the line without each of its words, and of the line as a longer one without its extra word."""
     n = F.size("words")
@@ -81,8 +110,7 @@ def _variants() -> Column:
     def totals(words: Column) -> Column:
         """Sums of the first 0, 1, 2, ... words, each word weighed by its place."""
         placed = F.transform(words, lambda w, i: F.shiftright(F.xxhash64(w, i), 24))
-        zero = F.array(F.lit(0).cast("bigint"))
-        return F.aggregate(placed, zero, lambda seen, w: F.array_append(seen, F.element_at(seen, -1) + w))
+        return _let(placed, lambda values: _let(_block_sums(values, n), _join_blocks))
 
     both = F.struct(totals(F.col("words")).alias("front"), totals(F.reverse("words")).alias("back"))
 
