@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelab.functions.geo import trip_distance_km
 from farelab.functions.numeric import shortest_repr
 from farelab.models.linear import DivergedError
-from farelab.models.store import save_linear_model
+from farelab.models.store import LoadedLinearModel, load_linear_model, save_linear_model
 from farelab.plans.common import distance_fare_frame
 from farelab.plans.linear import SWEEP_RATES, log_sweep, sweep_rates
 from farelab.registry import aliases as RA
-from farelab.session import fresh_dir, materialize
-from farelab.sources.tables import ALIAS_EVENTS, EXPERIMENTS, METRICS, MODELS, RUNS, VERSIONS, read_table, read_written
+from farelab.session import fresh_dir, materialize, write_table
+from farelab.sources.tables import ALIAS_EVENTS, EXPERIMENTS, METRICS, MODELS, RUNS, VERSIONS, read_table, read_trips, read_written
 from farelab.tracking import runs as TR
 from farelab.tracking.logging import utc_now
 from farelab.plans.tracking import FARE_EXPERIMENT_PREFIX
@@ -173,12 +174,43 @@ def register_latest_run(spark: SparkSession, tables_dir: str, store: str | None
     _, run_id = _latest_run(spark, tables_dir, store)
     if run_id is None:
         return spark.createDataFrame([], schema)
-    version = _next_version(_with_written(spark, tables_dir, store, VERSIONS), FARE_MODEL)
-    now = utc_now()
-    source = f"runs:/{run_id}/model"
-    _append(spark.createDataFrame([(FARE_MODEL, version, run_id, source, "READY", None, now)], VERSION_SCHEMA), store, VERSIONS)
+    version = register_version(spark, tables_dir, store, FARE_MODEL, run_id)
     set_alias(spark, tables_dir, store, FARE_MODEL, RA.CHALLENGER, version)
-    return spark.createDataFrame([(FARE_MODEL, version, run_id, source, "READY")], schema)
+    return spark.createDataFrame([(FARE_MODEL, version, run_id, f"runs:/{run_id}/model", "READY")], schema)
+
+
+def register_version(spark: SparkSession, tables_dir: str, store: str, name: str, run_id: str, description: str | None = None) -> int:
+    """Append a run's model as the next version of ``name`` and return its number."""
+    version = _next_version(_with_written(spark, tables_dir, store, VERSIONS), name)
+    row = (name, version, run_id, f"runs:/{run_id}/model", "READY", description, utc_now())
+    _append(spark.createDataFrame([row], VERSION_SCHEMA), store, VERSIONS)
+    return version
+
+
+def load_by_alias(spark: SparkSession, tables_dir: str, store: str, name: str, alias: str) -> LoadedLinearModel | None:
+    """The fare line behind an alias of a registered model, from the folder of its run; None where the alias is unset."""
+    events, versions, runs = (_with_written(spark, tables_dir, store, t) for t in (ALIAS_EVENTS, VERSIONS, RUNS))
+    of_model = F.col("name") == name
+    found = RA.resolve_aliases(events.where(of_model), versions.where(of_model), [alias])
+    row = found.join(runs.select("run_id", "artifact_uri"), "run_id", "left").first()
+    if row is None:
+        return None
+    if row["artifact_uri"] is None:
+        raise ValueError(f"version {row['version']} of {name} has no run")
+    return load_linear_model(spark, f"{row['artifact_uri']}/model")
+
+
+def price_by_alias(spark: SparkSession, tables_dir: str, store: str, name: str) -> DataFrame:
+    """Price all delivered trips with a model's Champion and Challenger side by side; writes and returns the predictions.
+
+    A fare is null where the trip has no distance or the alias is unset.
+    """
+    distance = trip_distance_km()
+    priced = read_trips(spark, tables_dir).select("trip_id", F.when(~F.isnan(distance), distance).alias("distance_km"))
+    for alias in (RA.CHAMPION, RA.CHALLENGER):
+        model, fare = load_by_alias(spark, tables_dir, store, name, alias), f"{alias.lower()}_fare"
+        priced = model.score(priced, fare) if model else priced.withColumn(fare, F.lit(None).cast("double"))
+    return write_table(priced.drop("distance_km"), "fares-by-alias")
 
 
 def describe_models(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
