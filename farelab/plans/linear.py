@@ -107,7 +107,7 @@ def _holdout(frame: DataFrame, model: L.LinearModel) -> DataFrame:
 
 def distance_fare_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE and R-squared per split of the gradient-descent line fitted on train trips."""
-    frame = distance_fare_frame(spark, tables_dir)
+    frame = materialize(distance_fare_frame(spark, tables_dir))
     model = fit_on_train(frame)
     return _holdout(frame, model).select("split", "n", "rmse", "r2")
 
@@ -187,7 +187,7 @@ def log_sweep(spark: SparkSession, tables_dir: str, store: str, results: list[di
 
 def linear_rate_sweep(spark: SparkSession, tables_dir: str, tracking_dir: str | None = None) -> DataFrame:
     """Fit the line at rates 0.0001, 0.0005, 0.001 and 0.002, log each as a run, report hold-out metrics."""
-    frame = distance_fare_frame(spark, tables_dir)
+    frame = materialize(distance_fare_frame(spark, tables_dir))
     results = sweep_rates(frame, SWEEP_RATES)
     ok = [r for r in results if not r["diverged"] and r.get("test_rmse") is not None]
     best = min(ok, key=lambda r: (r["test_rmse"], r["lr"]))["lr"] if ok else None
