@@ -9,18 +9,20 @@
    members are compared with the leader on full sets; that settles a group of
    near copies in one pass over its members, however large it is.
 4. Members the leader does not match are compared with the rest of their group
-   block against block inside tasks: signatures first, then full sets. Only
-   links that join something new leave the task, so no group emits all its pairs.
+   block against block inside tasks: signatures first, then full sets, whose
+   common shingles a matrix product counts for all pairs of two blocks at once.
+   Only links that join something new leave the task, so no group emits all its pairs.
 5. Connected components of the confirmed links are the near-duplicate groups.
 
-With 26 bands of 5 minima, a pair at the default similarity shares no band
-with probability 2e-7.
+The number of bands follows from the wanted similarity: a pair just at it shares
+no band with a probability of at most ``MISSED``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,23 @@ from farelab.llm.words import mix, slices, split_words
 from farelab.session import materialize, ship_package
 from farelab.sources.tables import read_table
 
-BANDS, ROWS = 26, 5
+ROWS = 6
+MISSED = 1e-6
 BLOCK = 512
-_DRAW = np.random.default_rng(20)
-_FACTOR = _DRAW.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
-_SHIFT = _DRAW.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
+# Shared shingles that one matrix product covers.
+COLUMNS = 4096
+
+
+def band_count(percent: int) -> int:
+    """Bands needed so that a pair with ``percent`` per cent in common meets in one."""
+    return math.ceil(math.log(MISSED) / math.log(1 - min(percent / 100, 0.99) ** ROWS))
+
+
+@cache
+def _hash_family(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of ``n`` universal hashes, the same in every task."""
+    draw = np.random.default_rng(20).integers(0, 1 << 32, (2, n), dtype=np.uint32)
+    return draw[0] | np.uint32(1), draw[1]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -54,22 +68,24 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Minimum of each universal hash over the shingles, as 32-bit values."""
-    low = np.full(len(_FACTOR), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 2048):
-        np.minimum(low, (shingles[i : i + 2048, None] * _FACTOR + _SHIFT).min(axis=0), out=low)
-    return (low >> np.uint64(32)).astype(np.uint32)
+def signature(shingles: np.ndarray, bands: int) -> np.ndarray:
+    """Minimum of each universal hash over the shingles."""
+    factor, shift = _hash_family(bands * ROWS)
+    low = np.full(len(factor), np.iinfo(np.uint32).max, np.uint32)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    for i in range(0, len(short), 256):
+        np.minimum(low, (short[i : i + 256] * factor + shift).min(axis=0), out=low)
+    return low
 
 
 def _band_keys(sig: np.ndarray) -> np.ndarray:
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in sig.reshape(BANDS, ROWS).T:
+    key = np.arange(1, len(sig) // ROWS + 1, dtype=np.uint64)
+    for column in sig.reshape(-1, ROWS).T:
         key = mix(key + column)
     return key.view(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sets = shingle_sets(part.column("text"), size)
@@ -79,17 +95,17 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_a": pa.array([int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else None for s in sets], pa.int64()),
                     "set_b": pa.array([int(mix(s).sum().view(np.int64)) if len(s) else None for s in sets], pa.int64()),
-                    "bands": pa.array([_band_keys(signature(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    "bands": pa.array([_band_keys(signature(s, bands)) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 }
             )
 
 
-def _member_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _member_sets(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sets = shingle_sets(part.column("text"), size)
             columns = {c: part.column(c) for c in ("grp", "doc_id", "leads")}
-            columns["sig"] = pa.array([signature(s).tobytes() for s in sets], pa.binary())
+            columns["sig"] = pa.array([signature(s, bands).tobytes() for s in sets], pa.binary())
             columns["shingles"] = pa.array([s.tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -111,18 +127,56 @@ def _match_leader(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         )
 
 
+def _places(sets: list[np.ndarray], shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, column)`` of each set's members in ``shared``, by column."""
+    values = np.concatenate(sets)
+    column = np.minimum(np.searchsorted(shared, values), len(shared) - 1)
+    hit = np.flatnonzero(shared[column] == values)
+    hit = hit[np.argsort(column[hit], kind="stable")]
+    return np.repeat(np.arange(len(sets)), [len(s) for s in sets])[hit], column[hit]
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every left set with every right one."""
+    total = np.zeros((len(left), len(right)), np.float32)
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    if not len(shared):
+        return total
+    sides = [(len(sets), *_places(sets, shared)) for sets in (left, right)]
+    for i in range(0, len(shared), COLUMNS):
+        held = []
+        for n, row, column in sides:
+            a, b = np.searchsorted(column, [i, i + COLUMNS])
+            table = np.zeros((n, min(COLUMNS, len(shared) - i)), np.float32)
+            table[row[a:b], column[a:b] - i] = 1
+            held.append(table)
+        total += held[0] @ held[1].T
+    return total
+
+
+def _similar_pairs(left: list[dict], right: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Places of the similar pairs: those whose signatures agree enough are compared on full sets."""
+    mine, theirs = (np.array([np.frombuffer(m["sig"], np.uint32) for m in side]) for side in (left, right))
+    share, n = percent / 100, mine.shape[1]
+    # Five standard deviations below the threshold: no pair that should link is passed over.
+    least = n * (share - 5 * (share * (1 - share) / n) ** 0.5)
+    close = np.array([np.count_nonzero(theirs == own, axis=1) >= least for own in mine])
+    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    if len(rows):
+        a = [np.frombuffer(left[i]["shingles"], np.uint64) for i in rows]
+        b = [np.frombuffer(right[i]["shingles"], np.uint64) for i in columns]
+        common = common_counts(a, b)
+        union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - common
+        at = np.nonzero((100 * common >= percent * union) & close[np.ix_(rows, columns)])
+        yield from zip(rows[at[0]].tolist(), columns[at[1]].tolist())
+
+
 def _match_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links between a block of unsettled members and a block of their group that join something new."""
-    share = percent / 100
-    # Five standard deviations below the threshold: no pair that should link is passed over.
-    least = len(_FACTOR) * (share - 5 * (share * (1 - share) / len(_FACTOR)) ** 0.5)
     for batch in batches:
         left_ids, right_ids = [], []
         for row in range(batch.num_rows):
             left, right = batch.column("open")[row].as_py(), batch.column("members")[row].as_py()
-            sigs = np.array([np.frombuffer(m["sig"], np.uint32) for m in right])
-            sets = [np.frombuffer(m["shingles"], np.uint64) for m in right]
-            ids = [m["doc_id"] for m in right]
             # Members that match the leader are joined already; so is what this block joins.
             parent = {m["doc_id"]: None if m["linked"] else m["doc_id"] for m in right}
             parent.update({m["doc_id"]: m["doc_id"] for m in left})
@@ -132,17 +186,15 @@ def _match_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
                     x = parent[x]
                 return x
 
-            for y in left:
-                own = np.frombuffer(y["shingles"], np.uint64)
-                close = np.flatnonzero((sigs == np.frombuffer(y["sig"], np.uint32)).sum(axis=1) >= least)
-                for i in close:
-                    a, b = top(y["doc_id"]), top(ids[i])
-                    if a != b and _similar(own, sets[i], percent):
-                        left_ids.append(y["doc_id"])
-                        right_ids.append(ids[i])
-                        if a is None:
-                            a, b = b, a
-                        parent[a] = b
+            for i, j in _similar_pairs(left, right, percent):
+                own, other = left[i]["doc_id"], right[j]["doc_id"]
+                a, b = top(own), top(other)
+                if a != b:
+                    left_ids.append(own)
+                    right_ids.append(other)
+                    if a is None:
+                        a, b = b, a
+                    parent[a] = b
         yield pa.RecordBatch.from_pydict({"a": pa.array(left_ids, pa.int64()), "b": pa.array(right_ids, pa.int64())})
 
 
@@ -163,7 +215,7 @@ def _confirmed_links(docs: DataFrame, buckets: DataFrame, size: int, percent: in
         docs.select("doc_id", "text")
         .join(roster, "doc_id")
         .select("grp", "doc_id", "leads", "text")
-        .mapInArrow(partial(_member_sets, size=size), "grp bigint, doc_id bigint, leads boolean, sig binary, shingles binary")
+        .mapInArrow(partial(_member_sets, size=size, bands=band_count(percent)), "grp bigint, doc_id bigint, leads boolean, sig binary, shingles binary")
     )
     leading = members.where("leads").select("grp", F.col("doc_id").alias("lead_id"), F.col("shingles").alias("lead_shingles"))
     judged = materialize(
@@ -215,7 +267,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = materialize(
         docs.mapInArrow(
-            partial(_describe, size=shingle_words),
+            partial(_describe, size=shingle_words, bands=band_count(percent)),
             "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>",
         )
     )
