@@ -2,13 +2,15 @@
 
 Statistics are transformed so that ordinary documents of one language and source
 form one compact cloud. Its centre and covariance come from the minimum covariance
-determinant: start from medians and mean absolute deviations, keep the share of
-documents nearest to the centre, estimate again from those, and repeat. Junk does
-not take part in the estimates and shows by a large Mahalanobis distance. Small groups
-borrow from their language.
-
-All steps are column expressions and aggregations with partial stages; a group that
-holds most documents is never brought together.
+determinant: keep the share of documents nearest to the medians, estimate from those,
+keep the share nearest to that estimate, and repeat. This runs from several starts,
+which measure the first nearness differently, and each group takes the estimate with
+the smallest determinant. Junk does not take part in it and shows by a large
+Mahalanobis distance. Small groups borrow from their language.
+
+All steps are column expressions and aggregations with partial stages. Estimates per
+group are stored before they are joined, so the planner knows how small they are and
+a group that holds most documents is never brought together.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelab.session import materialize
+from farelab.session import materialize, write_table
 from farelab.sources.tables import read_table
 
-# A transformed statistic and the spread it has at least, however alike a group's documents are.
+# A transformed statistic and the spread it has at least among the nearest documents, however alike they are.
 FEATURES = {
     "log_words": ("ln(1 + n_words)", 1.0),
     "log_word_length": ("ln(greatest(word_chars, 1) / greatest(n_words, 1))", 0.08),
@@ -32,8 +34,10 @@ FEATURES = {
 NEAREST = 0.75
 ROUNDS = 3
 BORROWED = 50
-# Chi-squared quantile at 1 - 1e-6 for five statistics.
-LIMIT = 35.89
+# Variance of five normal statistics over that of their nearest three quarters.
+WIDER = 1.412
+# Chi-squared quantile at 1 - 1e-4 for five statistics.
+LIMIT = 25.74
 _GROUP = ["lang", "source"]
 
 
@@ -88,41 +92,66 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _clouds(chosen: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance per language and source, from the chosen rows."""
+    """Centre and Cholesky factor of the covariance per start, language and source, from the chosen rows.
+
+    ``volume`` is the logarithm of the factor's determinant.
+    """
     names = list(FEATURES)
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     sums = {"n": F.count("*")} | {f"s{i}": F.sum(x) for i, x in enumerate(names)}
     sums |= {f"s{i}_{j}": F.sum(F.col(names[i]) * F.col(names[j])) for i, j in pairs}
-    own = chosen.groupBy(*_GROUP).agg(*(v.cast("double").alias(k) for k, v in sums.items()))
-    language = own.groupBy("lang").agg(*(F.sum(k).alias(f"all_{k}") for k in sums))
+    own = chosen.groupBy("start", *_GROUP).agg(*(v.cast("double").alias(k) for k, v in sums.items()))
+    language = own.groupBy("start", "lang").agg(*(F.sum(k).alias(f"all_{k}") for k in sums))
     # A group's own sums, plus those of BORROWED average documents of its language.
     mean = {k: (F.col(k) + BORROWED * F.col(f"all_{k}") / F.col("all_n")) / (F.col("n") + BORROWED) for k in sums if k != "n"}
-    clouds = own.join(language, "lang").select(*_GROUP, *(v.alias(k) for k, v in mean.items()))
+    clouds = own.join(language, ["start", "lang"]).select("start", *_GROUP, *(v.alias(k) for k, v in mean.items()))
     floors = [least for _, least in FEATURES.values()]
     for i, j in pairs:
         spread = F.col(f"s{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") + (floors[i] ** 2 if i == j else 0)
-        clouds = clouds.withColumn(f"c{j}_{i}", spread)
+        clouds = clouds.withColumn(f"c{j}_{i}", WIDER * spread)
     for i in range(len(names)):
         for j in range(i + 1):
             rest = F.col(f"c{i}_{j}") - sum((F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j)), F.lit(0.0))
             clouds = clouds.withColumn(f"l{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"l{j}_{j}"))
     factors = [f"l{i}_{j}" for i in range(len(names)) for j in range(i + 1)]
-    return materialize(clouds.select(*_GROUP, *(F.col(f"s{i}").alias(f"m{i}") for i in range(len(names))), *factors))
+    volume = sum((F.ln(f"l{i}_{i}") for i in range(len(names))), F.lit(0.0)).alias("volume")
+    centre = (F.col(f"s{i}").alias(f"m{i}") for i in range(len(names)))
+    return write_table(clouds.select("start", *_GROUP, volume, *centre, *factors), "clouds")
+
+
+def _smallest(clouds: DataFrame) -> DataFrame:
+    """Of each group's estimates the one with the smallest determinant; of equal ones the first start's."""
+    best = F.min_by(F.struct(*(c for c in clouds.columns if c not in _GROUP)), F.struct("volume", "start"))
+    return write_table(clouds.groupBy(*_GROUP).agg(best.alias("best")).select(*_GROUP, "best.*"), "clouds")
 
 
 def _with_distance(rows: DataFrame, clouds: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance from the row's group."""
+    """Add the squared Mahalanobis distance from each estimate for the row's group, and the estimate's start."""
     near, names = rows.join(clouds, _GROUP), list(FEATURES)
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"m{i}") - sum((F.col(f"l{i}_{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0))
         near = near.withColumn(f"y{i}", rest / F.col(f"l{i}_{i}"))
-    return near.select(*rows.columns, sum((F.col(f"y{i}") * F.col(f"y{i}") for i in range(len(names))), F.lit(0.0)).alias("distance"))
+    return near.select(*rows.columns, "start", sum((F.col(f"y{i}") * F.col(f"y{i}") for i in range(len(names))), F.lit(0.0)).alias("distance"))
 
 
 def _nearest(rows: DataFrame) -> DataFrame:
-    """The share of each group's rows with the smallest distance."""
-    limits = rows.groupBy(*_GROUP).agg(F.percentile_approx("distance", NEAREST, 1000).alias("limit"))
-    return rows.join(limits, _GROUP).where(F.col("distance") <= F.col("limit"))
+    """The share of each group's rows with the smallest distance, for every start."""
+    limits = rows.groupBy("start", *_GROUP).agg(F.percentile_approx("distance", NEAREST, 1000).alias("limit"))
+    return rows.join(write_table(limits, "limits"), ["start", *_GROUP]).where(F.col("distance") <= F.col("limit"))
+
+
+def _first_distances(rows: DataFrame) -> DataFrame:
+    """Every row once per start, with a distance from its group's medians in units of the mean deviation.
+
+    The starts take the sum of squares, the sum and the greatest of the single deviations.
+    """
+    middles = rows.groupBy(*_GROUP).agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}") for x in FEATURES))
+    centred = rows.join(write_table(middles, "middles"), _GROUP)
+    off = {x: F.abs(F.col(x) - F.col(f"m_{x}")) for x in FEATURES}
+    spreads = centred.groupBy(*_GROUP).agg(*(F.avg(v).alias(f"d_{x}") for x, v in off.items()))
+    scaled = [off[x] / (F.col(f"d_{x}") + least) for x, (_, least) in FEATURES.items()]
+    starts = F.array(sum((v * v for v in scaled), F.lit(0.0)), sum(scaled, F.lit(0.0)), F.greatest(*scaled))
+    return centred.join(write_table(spreads, "spreads"), _GROUP).select(*rows.columns, F.posexplode(starts).alias("start", "distance"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -142,15 +171,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         counted.withColumn("base_failed", failed).withColumns({name: F.expr(value) for name, (value, _) in FEATURES.items()})
     )
     plain = measured.where("not base_failed").select(*_GROUP, *FEATURES)
-    middles = plain.groupBy(*_GROUP).agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}") for x in FEATURES))
-    off = {x: F.abs(F.col(x) - F.col(f"m_{x}")) for x in FEATURES}
-    centred = plain.join(middles, _GROUP)
-    spreads = centred.groupBy(*_GROUP).agg(*(F.avg(v).alias(f"d_{x}") for x, v in off.items()))
-    first = sum((F.pow(off[x] / (F.col(f"d_{x}") + least), F.lit(2)) for x, (_, least) in FEATURES.items()), F.lit(0.0))
-    clouds = _clouds(_nearest(centred.join(spreads, _GROUP).select(*plain.columns, first.alias("distance"))))
+    clouds = _clouds(_nearest(_first_distances(plain)))
     for _ in range(ROUNDS - 1):
         clouds = _clouds(_nearest(_with_distance(plain, clouds)))
-    judged = _with_distance(measured.where("not base_failed"), clouds)
+    judged = _with_distance(measured.where("not base_failed"), _smallest(clouds)).drop("start")
     rejected = measured.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return (
         judged.union(rejected)
