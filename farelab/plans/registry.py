@@ -307,6 +307,43 @@ def champion_challenger_cycle(spark: SparkSession, tables_dir: str, store: str |
     )
 
 
+def register_missed_runs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Register every run of the newest matching experiment that the fare model lacks, oldest first.
+
+    Each becomes the next version, described with its train R-squared, then Challenger, and
+    is decided on before the next one comes. Returns one row per run; a second call on the
+    same store finds none.
+    """
+    store = store or fresh_dir(spark, "registry_store")
+    versions, events, metrics, runs = (_with_written(spark, tables_dir, store, t) for t in (VERSIONS, ALIAS_EVENTS, METRICS, RUNS))
+    experiment = TR.latest_experiment(_with_written(spark, tables_dir, store, EXPERIMENTS), FARE_EXPERIMENT_PREFIX)
+    of_model = versions.where(F.col("name") == FARE_MODEL)
+    r2 = TR.current_metrics(metrics, [RA.SELECTION_METRIC]).select("run_id", F.col("value").alias("r2_train"))
+    missed = (
+        runs.join(experiment.select("experiment_id"), "experiment_id", "left_semi")
+        .join(of_model, "run_id", "left_anti")
+        .join(r2, "run_id", "left")
+        .select("run_id", "start_time", "r2_train")
+    )
+    aliases = RA.current_aliases(events.where(F.col("name") == FARE_MODEL), of_model).where(F.col("alias") == RA.CHAMPION)
+    champion = aliases.select("version").join(RA.version_metrics(of_model, metrics), "version", "left").select("version", "r2_train").first()
+    decided = materialize(RA.challenge_in_order(missed, *(champion or (None, None)), _next_version(versions, FARE_MODEL)))
+
+    now, first_event_id = utc_now(), RA.next_event_id(events)
+    described = decided.withColumn("description", F.lit(None).cast("string")).select(
+        F.lit(FARE_MODEL).alias("name"),
+        "version",
+        "run_id",
+        F.concat(F.lit("runs:/"), "run_id", F.lit("/model")).alias("source"),
+        F.lit("READY").alias("status"),
+        version_description().alias("description"),
+        F.lit(now).cast("timestamp_ntz").alias("creation_timestamp"),
+    )
+    _append(described, store, VERSIONS)
+    _append(RA.challenge_events(decided, FARE_MODEL, now, first_event_id), store, ALIAS_EVENTS)
+    return decided
+
+
 def retrain_and_promote(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Fit the fare line at several rates, log the fits, register the best one and let it challenge the Champion.
 

@@ -15,11 +15,12 @@ or events is reduced map-side, never sorted in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelab.functions.timeparts import ntz_micros
-from farelab.operators.ranking import row_number_within
+from farelab.operators.ranking import row_number_global, row_number_within
+from farelab.session import materialize
 from farelab.tracking.runs import current_metrics
 
 CHAMPION = "Champion"
@@ -30,6 +31,9 @@ SELECTION_METRIC = "R2 train"
 # so a model with a huge version count is spread over many tasks.
 GAP_CHUNK = 10_000
 
+# Versions that one task decides on when many runs challenge in turn.
+CHALLENGE_BLOCK = 100_000
+
 
 def current_aliases(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Where each (name, alias) points now; removed aliases are absent. ``exists`` checks the version."""
@@ -109,6 +113,79 @@ def promote_challengers(events: DataFrame, versions: DataFrame, metrics: DataFra
     )
 
 
+def challenge_in_order(runs: DataFrame, champion: int | None, champion_r2: float | None, next_version: int) -> DataFrame:
+    """Give runs versions in order of ``(start_time, run_id)`` and let each challenge the Champion its predecessors left.
+
+    ``runs`` has ``run_id``, ``start_time`` and ``r2_train``. The rule is that of :func:`decide`.
+    A run with NaN always wins and loses to the next run with a metric, so it starts a new
+    era. Within an era the greatest metric leads, ties to the later version. The Champion
+    at any point is thus a running maximum of (era, number or not, metric, version), taken
+    in blocks of versions, whose own maxima complete it.
+    """
+    numbered = row_number_global(runs, ["start_time", "run_id"], "place").withColumns(
+        {"version": (F.col("place") + next_version - 1).cast("int"), "block": F.floor((F.col("place") - 1) / CHALLENGE_BLOCK)}
+    )
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("block").orderBy("place")
+
+    def claim(era, r2, version) -> F.Column:
+        return F.struct(era.cast("bigint").alias("era"), (~F.isnan(r2)).alias("number"), r2.alias("r2"), version.cast("int").alias("version"))
+
+    resets = F.isnan(F.coalesce("r2_train", F.lit(0.0))).cast("bigint")
+    eras = numbered.groupBy("block").agg(F.sum(resets).alias("resets"))
+    eras = eras.select("block", F.coalesce(F.sum("resets").over(earlier_blocks), F.lit(0)).alias("past"))
+    era = F.col("past") + F.sum(resets).over(within)
+    claims = numbered.join(eras, "block").withColumn("era", era).withColumn(
+        "claim", F.when(F.col("r2_train").isNotNull(), claim(F.col("era"), F.col("r2_train"), F.col("version")))
+    )
+    claims = materialize(claims)
+
+    # Without a Champion that has a metric, nothing can ever be decided.
+    open_to_all = champion is not None and champion_r2 is not None
+    first = claim(F.lit(0), F.lit(champion_r2).cast("double"), F.lit(champion))
+    leaders = claims.groupBy("block").agg(F.max("claim").alias("leader"))
+    leaders = leaders.select("block", F.greatest(first, F.max("leader").over(earlier_blocks)).alias("leader"))
+    before = F.greatest("leader", F.max("claim").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    led = claims.join(leaders, "block").withColumn("before", before["version"] if open_to_all else F.lit(champion).cast("int"))
+    decision = (
+        F.when(F.lit(champion is None), "no_champion")
+        .when(F.lit(not open_to_all) | F.col("r2_train").isNull(), "missing_metric")
+        .when(F.greatest("claim", before)["version"] == F.col("version"), "promote")
+        .otherwise("keep")
+    )
+    return led.withColumn("decision", decision).select(
+        "run_id",
+        "version",
+        "r2_train",
+        F.col("before").alias("champion_before"),
+        "decision",
+        F.when(F.col("decision") == "promote", F.col("version")).otherwise(F.col("before")).alias("champion_after"),
+    )
+
+
+def challenge_events(decided: DataFrame, name: str, set_at, first_event_id: int) -> DataFrame:
+    """Alias events of :func:`challenge_in_order`: each version becomes Challenger, and swaps places where it wins.
+
+    All share ``set_at``; their ids, three for each version, give the order.
+    """
+    won = F.col("decision") == "promote"
+
+    def event(alias: str, version: str) -> F.Column:
+        return F.struct(F.lit(alias).alias("alias"), F.col(version).alias("version"))
+
+    registered = F.array(event(CHALLENGER, "version"))
+    swapped = F.array(event(CHALLENGER, "version"), event(CHAMPION, "version"), event(CHALLENGER, "champion_before"))
+    first = decided.agg(F.min("version")).first()[0] or 0
+    rows = decided.select(F.col("version").alias("place"), F.posexplode(F.when(won, swapped).otherwise(registered)).alias("step", "event"))
+    return rows.select(
+        (F.lit(first_event_id) + (F.col("place") - first).cast("bigint") * 3 + F.col("step")).alias("event_id"),
+        F.lit(name).alias("name"),
+        "event.alias",
+        "event.version",
+        F.lit(set_at).cast("timestamp_ntz").alias("set_at"),
+    )
+
+
 def reselect_champions(events: DataFrame, versions: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per model, its Champion and the version with the greatest train R-squared, which should be it.
 
