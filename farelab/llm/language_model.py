@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelab.llm.words import hash_spans, mix, slices, split_words
+from farelab.llm.words import LOWER, hash_spans, mix, slices, split_words
 from farelab.session import ship_package, write_table
 from farelab.sources.tables import read_table
 
@@ -42,20 +42,21 @@ _BEFORE, _END = b"\xfe" * ORDER, b"\xff"
 _END_HASH = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
 
 
-def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _words(part: pa.RecordBatch, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every word, then of every row's end."""
-    split, rows = split_words(part.column("text")), np.arange(part.num_rows)
+    split, rows = split_words(part.column("text"), lower), np.arange(part.num_rows)
     return np.r_[split.row_of_word(), rows], np.r_[split.hashes, np.full(len(rows), _END_HASH)].view(np.int64)
 
 
-def _grams(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _grams(part: pa.RecordBatch, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's grams start, and the grams: language (16 bits), ``ORDER`` bytes of context, byte."""
     texts = part.column("text").cast(pa.large_binary()).fill_null(b"")
     before, end, nothing = (pa.scalar(x, pa.large_binary()) for x in (_BEFORE, _END, b""))
     texts = pc.binary_join_element_wise(before, texts, end, nothing)
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
-    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64)
+    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+    data = (LOWER[data] if lower else data).astype(np.uint64)
     offsets = offsets - offsets[0]
     grams = data.copy()
     for back in range(1, ORDER + 1):
@@ -67,13 +68,13 @@ def _grams(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[0, np.cumsum(lengths)], (grams[inside] | np.repeat(tag, lengths)).view(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], lower: bool) -> Iterator[pa.RecordBatch]:
     """Distinct words and grams of each slice of documents with their count in training documents."""
     for batch in batches:
         for part in slices(batch, size=8 << 20):
             train = part.column("train").to_numpy(zero_copy_only=False)
-            row, words = _words(part)
-            first, grams = _grams(part)
+            row, words = _words(part, lower)
+            first, grams = _grams(part, lower)
             for is_gram, keys, learnt in ((False, words, train[row]), (True, grams, np.repeat(train, np.diff(first)))):
                 for counts in (True, False):
                     found, n = np.unique(keys[learnt == counts], return_counts=True)
@@ -89,16 +90,20 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _settle_frequent(
-    batches: Iterator[pa.RecordBatch], words: tuple[np.ndarray, ...], grams: tuple[np.ndarray, ...], tags: np.ndarray
+    batches: Iterator[pa.RecordBatch],
+    words: tuple[np.ndarray, ...],
+    grams: tuple[np.ndarray, ...],
+    tags: np.ndarray,
+    lower: bool,
 ) -> Iterator[pa.RecordBatch]:
     """A row per document with the sums of its frequent words and grams, and one per other word or gram in it."""
     for batch in batches:
         for part in slices(batch):
             size = part.num_rows
-            row, word = _words(part)
+            row, word = _words(part, lower)
             at, known = _find(words[0], word)
             n = words[1][at[known]]
-            first, gram = _grams(part)
+            first, gram = _grams(part, lower)
             place, settled = _find(grams[0], gram)
             code = np.zeros(len(gram))
             code[settled] = grams[1][place[settled]]
@@ -171,10 +176,11 @@ def _most_frequent(table: DataFrame, most: int, value: str) -> tuple[np.ndarray,
     return found.column("key").to_numpy(), found.column(value).to_numpy()
 
 
-def score_documents(docs: DataFrame, training: Column) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, lower: bool = False) -> DataFrame:
     """Token counts, unigram baseline and model score of every row of ``docs``.
 
-    ``training`` tells which rows the model learns from. Tokens are runs of
+    ``training`` tells which rows the model learns from. With ``lower``, the letters
+    A-Z are read as a-z, by the baseline and the model alike. Tokens are runs of
     anything but ASCII white space, then one end. Columns: ``doc_id``,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (add-one unigram) and ``score``, both log10 probabilities of the
@@ -196,7 +202,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     )
     counted = write_table(
         docs.select("text", "train", "tag")
-        .mapInArrow(_count, "gram boolean, key bigint, n bigint")
+        .mapInArrow(partial(_count, lower=lower), "gram boolean, key bigint, n bigint")
         .groupBy("gram", "key")
         .agg(F.sum("n").alias("n")),
         "counts",
@@ -210,6 +216,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         words=_most_frequent(words, FREQUENT_WORDS, "n"),
         grams=_most_frequent(grams, FREQUENT_GRAMS, "code"),
         tags=np.array(tags),
+        lower=lower,
     )
     rest = docs.select("row", "doc_id", "tag", "text").mapInArrow(
         settle, "row bigint, doc_id bigint, key bigint, k bigint, n_tokens bigint, n_known bigint, base double, score double"
@@ -237,8 +244,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def score_held_out_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document, learning from six sevenths of them chosen by a checksum of the id."""
+    """Score every document in small letters, learning from six sevenths of them chosen by a checksum of the id."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scored = score_documents(docs, ~held_out)
+    scored = score_documents(docs, ~held_out, lower=True)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -26,8 +26,9 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[:0x30] = PUNCTUATION[0x3A:0x61] = PUNCTUATION[0x7B:0x80] = True
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# Small ASCII letters for capital ones, every other byte unchanged.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = S
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     n = len(data)
     inside = ~separators[data]
     starts, ends = inside.copy(), inside.copy()
