@@ -16,7 +16,7 @@ from farelab.operators.profile import equal_width_bins
 from farelab.operators.quality import delivery_groups, validation_flags
 from farelab.operators.ranking import row_number_global, row_number_within
 from farelab.operators.split import with_exact_split, with_split
-from farelab.session import fresh_dir
+from farelab.session import fresh_dir, materialize
 
 
 def test_equal_width_bins_edges(spark):
@@ -169,3 +169,15 @@ def test_upsert_rewrites_only_the_partitions_of_the_batch(spark):
         files[i] = {r[0] for r in read.where("day = 'mon'").select(F.input_file_name()).collect()}
     assert sorted((r.k, r.v, r.day) for r in read.collect()) == [(1, "a", "mon"), (2, "c", "tue"), (3, "d", "tue"), (5, "x", "tue")]
     assert files[0] == files[1]
+
+
+def test_upsert_stores_only_the_batch_beside_the_table(spark, monkeypatch):
+    from farelab.operators import merge
+
+    stored = []
+    monkeypatch.setattr(merge, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    table = fresh_dir(spark, "test_upsert_stored")
+    for rows in (spark.range(100), spark.range(99, 101)):
+        upsert_partitions(rows.select(F.col("id").alias("k"), F.lit("mon").alias("day")), table, "k", "day")
+    assert [df.count() for df in stored] == [100, 2]
+    assert sorted(r.k for r in spark.read.parquet(table).collect()) == list(range(101))
