@@ -116,6 +116,19 @@ def test_one_block_equals_global():
         np.testing.assert_allclose(a[1][k], b[1][k], rtol=1e-9, atol=1e-12)
 
 
+def test_dropout_masks_are_drawn_only_where_a_stage_needs_them(monkeypatch):
+    cfg = small_config(dtype="float64")
+    blocks, known, *_ = synthetic_blocks()
+    draw, drawn = N.dropout_mask, []
+    monkeypatch.setattr(N, "dropout_mask", lambda cfg, n, epoch, layer, block_id: drawn.append(layer) or draw(cfg, n, epoch, layer, block_id))
+    N.block_pass(N.init_params(cfg), cfg, blocks[0], 0, 0, known)
+    assert drawn == [0]
+    # Drawn in parts, a mask is the same as drawn at once.
+    n = 2 * N.DRAW_ROWS + 5
+    whole = np.random.default_rng([cfg.seed, 4, 1, 9]).random((n, 7)) >= cfg.dropout
+    np.testing.assert_array_equal(draw(cfg, n, 4, 1, 9), whole / (1 - cfg.dropout))
+
+
 def training_frame(spark, n=300, seed=0):
     rng = np.random.default_rng(seed)
     rows = []
